@@ -70,9 +70,10 @@ def parse_body(body: Column, digit_types=DIGIT_ID_TYPES) -> tuple[Column, Column
     return parsed, identifiers
 
 
-def parse_requests(log: DataFrame, prefix: str = LOOKUP_PREFIX) -> DataFrame:
+def parse_lookup_rows(rows: DataFrame, prefix: str = LOOKUP_PREFIX) -> DataFrame:
+    """Parse already-distinct lookup rows into typed identifier lists."""
     parsed, identifiers = parse_body(F.col("body"))
-    return lookup_requests(log, prefix).select(
+    return rows.select(
         "request_id",
         F.col("received_at").alias("requested_at"),
         F.col("path").alias("endpoint"),
@@ -82,6 +83,11 @@ def parse_requests(log: DataFrame, prefix: str = LOOKUP_PREFIX) -> DataFrame:
     )
 
 
+def parse_requests(log: DataFrame, prefix: str = LOOKUP_PREFIX) -> DataFrame:
+    """Every lookup request of a log, once, with its parsed identifiers."""
+    return parse_lookup_rows(lookup_requests(log, prefix), prefix)
+
+
 def validate_requests(parsed: DataFrame, event_types=(VIOLENCE,), max_ids: int = 10) -> DataFrame:
     """Adds ``valid`` and ``reason`` (first of event_type, body, count)."""
     count = F.size(F.col("identifiers"))
@@ -167,43 +173,55 @@ def answer_requests(
     event_types=(VIOLENCE,),
     max_ids: int = 10,
 ) -> DataFrame:
-    """One answer per parsed request: positive, negative, conflict or invalid."""
+    """One answer per parsed request: positive, negative, conflict or invalid.
+
+    A single pass: each request row is exploded into its pairs (an invalid
+    or empty request keeps one row without a pair), left-joined to the
+    identifier owners, aggregated back to one row per request, then joined
+    to best alerts.  Requests not resolved to exactly one person get a join
+    key no person has, unique per request, so they spread evenly instead of
+    piling up on a NULL key.
+    """
     checked = validate_requests(parsed, event_types, max_ids)
-    valid = checked.filter("valid")
-    classes = classify_resolution(resolve_identifiers(valid, identifiers))
-    best = best_alert(eligible_alerts(events, tuple(event_types)))
-
-    single = (
-        classes.filter(F.col("resolution") == "one")
-        .join(valid.select("request_id", "event_type"), "request_id")
-        .join(
-            best.select(
-                "person_id", "event_type",
-                F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
-                F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
-            ),
-            ["person_id", "event_type"],
-            "left",
-        )
-        .select(
-            "request_id",
-            F.when(F.col("a_method").isNotNull(), "positive").otherwise("negative").alias("status"),
-            "a_method", "a_date", "a_system", "a_record",
-        )
+    pairs = F.when(F.col("valid"), F.col("identifiers"))
+    exploded = checked.select(
+        "request_id", "requested_at", "endpoint", "event_type", "valid",
+        F.explode_outer(F.filter(pairs, lambda p: p["id_value"] != "")).alias("p"),
+    ).select(
+        "request_id", "requested_at", "endpoint", "event_type", "valid",
+        F.col("p.id_type").alias("id_type"), F.col("p.id_value").alias("id_value"),
     )
-    others = classes.filter(F.col("resolution") != "one").select(
-        "request_id",
-        F.when(F.col("resolution") == "none", "negative").otherwise("conflict").alias("status"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("a_method", "string"), ("a_date", "date"), ("a_system", "string"), ("a_record", "string"))],
+    matched = exploded.join(identifier_owners(identifiers), ["id_type", "id_value"], "left")
+    per_request = matched.groupBy("request_id").agg(
+        F.first("requested_at").alias("requested_at"),
+        F.first("endpoint").alias("endpoint"),
+        F.first("event_type").alias("event_type"),
+        F.first("valid").alias("valid"),
+        F.array_sort(F.collect_set("person_id")).alias("person_ids"),
+    )
+    n = F.size("person_ids")
+    keyed = per_request.withColumn(
+        "_person", F.when(F.col("valid") & (n == 1), F.col("person_ids")[0]).otherwise(-1 - F.col("request_id"))
+    )
+    best = best_alert(eligible_alerts(events, tuple(event_types))).select(
+        F.col("person_id").alias("_person"), F.col("event_type").alias("_type"),
+        F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
+        F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
+        F.lit(True).alias("_alert"),
+    )
+    joined = keyed.join(
+        best,
+        (keyed["_person"] == best["_person"]) & (keyed["event_type"] == best["_type"]) & (n == 1),
+        "left",
     )
-    outcome = single.unionByName(others)
-    answered = checked.select("request_id", "requested_at", "endpoint", "event_type", "valid").join(
-        outcome, "request_id", "left"
+    status = (
+        F.when(~F.col("valid"), F.lit("invalid"))
+        .when(n > 1, F.lit("conflict"))
+        .when(F.coalesce(F.col("_alert"), F.lit(False)), F.lit("positive"))
+        .otherwise(F.lit("negative"))
     )
-    status = F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.col("status"))
     positive = status == "positive"
-    return answered.select(
+    return joined.select(
         "request_id", "requested_at", "endpoint", "event_type",
         status.alias("status"),
         F.when(positive, True).when(status == "negative", False).alias("related"),

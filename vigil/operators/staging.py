@@ -20,17 +20,19 @@ STAGED_COLUMNS = (
 )
 
 
-def file_order(rows: DataFrame) -> DataFrame:
+def file_order(rows: DataFrame, max_files: int = 1_000_000) -> DataFrame:
     """``(file_name, batch_seq)``: each file's rank in ascending name order.
 
-    Only the distinct names are ranked (one small relation), then joined
-    back; the rows themselves are never sorted.
+    The distinct names are computed by Spark; only the names (one per file,
+    like a file listing) come back to be ranked, so later joins see a small
+    local relation.  Beyond ``max_files`` names the rank stays distributed.
     """
     names = rows.select("file_name").distinct()
-    ranked = names.withColumn(
-        "batch_seq", F.row_number().over(Window.orderBy("file_name")).cast("int")
-    )
-    return ranked
+    listed = [r["file_name"] for r in names.limit(max_files + 1).collect()]
+    if len(listed) <= max_files:
+        ranked = [(name, seq) for seq, name in enumerate(sorted(listed), start=1)]
+        return rows.sparkSession.createDataFrame(ranked, "file_name string, batch_seq int")
+    return names.withColumn("batch_seq", F.dense_rank().over(Window.orderBy("file_name")).cast("int"))
 
 
 def with_batch_seq(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +79,11 @@ class LoadOutcome:
 
 def _files(rows: DataFrame) -> DataFrame:
     if "batch_seq" in rows.columns:
-        return rows.select("batch_seq", "file_name").distinct()
-    return file_order(rows)
+        listed = rows.select("batch_seq", "file_name").distinct().collect()
+        return rows.sparkSession.createDataFrame(
+            [(r["batch_seq"], r["file_name"]) for r in listed], "batch_seq int, file_name string"
+        )
+    return file_order(rows).select("batch_seq", "file_name")
 
 
 def load_results(
@@ -98,9 +102,9 @@ def load_results(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     files = _files(rows)
-    ranked = bounded_broadcast(files)
-    seq_rows = rows if "batch_seq" in rows.columns else rows.join(ranked, "file_name")
-    staged = stage_results(seq_rows)
+    seq_rows = rows if "batch_seq" in rows.columns else rows.join(bounded_broadcast(files), "file_name")
+    # Staged rows feed the bad-file check and every delta: keep them once.
+    staged = stage_results(seq_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     bad = staged.filter(F.col("reject_reason").isNotNull()).groupBy("batch_seq").agg(
         F.min("reject_reason").alias("reason"), F.count("*").alias("rejected_rows")

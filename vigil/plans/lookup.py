@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vigil.operators.lookup import answer_requests, parse_requests
-from vigil.operators.request_auth import AuthPolicy, audit_request_auth
+from vigil.operators.lookup import answer_requests, lookup_requests, parse_lookup_rows
+from vigil.operators.request_auth import AuthPolicy, verdict
 from vigil.schemas import VIOLENCE
 from vigil.sources.registry import Registry
 
 
 def authorised(log: DataFrame, policy: AuthPolicy) -> DataFrame:
-    """Log rows whose request passes the authentication rules."""
-    passed = audit_request_auth(log, policy).filter("passed").select("request_id")
-    return log.join(passed, "request_id", "left_semi")
+    """Lookup requests, once each, that pass the authentication rules.
+
+    The verdict is a per-row expression, so it filters the deduplicated
+    lookup rows directly instead of joining the log with its own audit.
+    """
+    return lookup_requests(log).filter(verdict(policy)["passed"])
 
 
 def lookup_batch(
@@ -24,5 +27,5 @@ def lookup_batch(
     max_ids: int = 10,
 ) -> DataFrame:
     """Parse, validate, resolve and answer; exactly one row per lookup request."""
-    parsed = parse_requests(authorised(log, policy))
+    parsed = parse_lookup_rows(authorised(log, policy))
     return answer_requests(parsed, registry.identifiers, registry.events, event_types, max_ids)

@@ -7,11 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.lookup import answer_requests, lookup_requests, parse_requests
-from vigil.operators.metrics import COUNTED_STATUSES, METRIC_KEY
+from vigil.operators.lookup import answer_requests, lookup_requests, parse_lookup_rows
 from vigil.functions.dates import local_date
-from vigil.operators.request_auth import AuthPolicy
-from vigil.plans.lookup import authorised
+from vigil.operators.metrics import COUNTED_STATUSES, METRIC_KEY
+from vigil.operators.request_auth import AuthPolicy, verdict
 from vigil.schemas import NO_METHOD, VIOLENCE
 from vigil.sources.registry import Registry
 
@@ -36,7 +35,7 @@ def start_lookup(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         current = registry()
-        parsed = parse_requests(authorised(batch, policy))
+        parsed = parse_lookup_rows(batch.filter(verdict(policy)["passed"]))
         answers = answer_requests(parsed, current.identifiers, current.events, event_types)
         answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
