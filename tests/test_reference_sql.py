@@ -72,3 +72,36 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
         assert got == want, f"{name} order differs"
     else:
         assert_same_multiset(got, want, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_file_is_assembled_rows_plus_canaries(spark, data_root, scale):
+    folder = data_root / scale
+    df = jobs.export_alerts_job(spark, str(folder))
+    cols = df.columns
+    got = spark_rows(df, cols)
+    renamed = (
+        "SELECT person_id AS id_pessoa, event_type AS tipo_evento, method AS metodo_identificacao, "
+        "event_date AS data_identificacao, id_type AS tipo_identificador, id_value AS valor_identificador, "
+        "source_system AS banco_origem_identificacao, source_record_id AS id_registro_identificacao, "
+        f"raises_alert AS gera_alerta FROM ({export_sql.ASSEMBLED_RESULTS})"
+    )
+    want = duck_rows(duck(folder), renamed, cols)
+    for c in jobs.CANARIES:
+        want.append((c.person_id, "violencia", c.method, jobs.EXPORT_AS_OF.isoformat(), "cpf", c.id_value,
+                     c.source_system, c.source_record_id, True))
+    assert_same_multiset(got, want, "export")
+    keys = [(r[0], r[2], r[4], r[5]) for r in got]
+    assert len(keys) == len(set(keys))
+
+
+LOAD_CASES = ["new_persons", "new_identifiers", "identifier_conflicts", "conflict_sample", "new_events",
+              "load_summary", "stage_results"]
+
+
+@pytest.mark.parametrize("name", LOAD_CASES)
+def test_multi_file_load_matches_reference_sql(spark, data_root, name):
+    folder = data_root / "sf0.1"
+    job, sql = CASES[name]
+    df = job(spark, str(folder))
+    assert_same_multiset(spark_rows(df, df.columns), duck_rows(duck(folder), sql, df.columns), name)

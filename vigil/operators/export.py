@@ -251,9 +251,15 @@ def to_interchange(results: DataFrame) -> DataFrame:
 
 
 def export_alerts(linkage: Linkage, params: ExportParams = ExportParams(),
-                  canaries: list[CanaryRow] | None = None, as_of: date | None = None) -> DataFrame:
-    """The whole export as one lazy plan, in interchange column names."""
-    cohort = select_cohort(linkage.records, linkage.people, params.cohort)
+                  canaries: list[CanaryRow] | None = None, as_of: date | None = None,
+                  cohort: DataFrame | None = None) -> DataFrame:
+    """The whole export as one lazy plan, in interchange column names.
+
+    ``cohort`` may be given precomputed (for instance persisted, so the six
+    branches that read it do not each rescan the linkage records).
+    """
+    if cohort is None:
+        cohort = select_cohort(linkage.records, linkage.people, params.cohort)
     evidence = union_evidence(
         notification_evidence(cohort, linkage.source_records),
         semantic_evidence(cohort, linkage.source_records, linkage.record_labels, linkage.label_kinds),

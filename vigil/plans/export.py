@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators.export import CanaryRow, ExportParams, export_alerts
+from vigil.operators.export import CanaryRow, ExportParams, export_alerts, select_cohort
 from vigil.sources.result_files import read_result_parquet, write_result_parquet
 from vigil.sources.tables import Linkage
 
 
+@contextmanager
+def shared_cohort(linkage: Linkage, params: ExportParams) -> Iterator[tuple[Linkage, DataFrame]]:
+    """The cohort, and the source and label rows of its records, computed once.
+
+    Six branches of the export read the cohort; without this each would
+    rescan the linkage records and reshuffle the people table.  The source
+    and label rows are cut to cohort records (an exact subset for every
+    branch) and kept alongside.  Everything is released on exit.
+    """
+    level = StorageLevel.MEMORY_AND_DISK
+    cohort = select_cohort(linkage.records, linkage.people, params.cohort).persist(level)
+    records = cohort.select("record_id")
+    sources = linkage.source_records.join(records, "record_id", "left_semi").persist(level)
+    labels = linkage.record_labels.join(records, "record_id", "left_semi").persist(level)
+    try:
+        yield replace(linkage, source_records=sources, record_labels=labels), cohort
+    finally:
+        for df in (labels, sources, cohort):
+            df.unpersist()
+
+
 def export_to_file(
     spark: SparkSession,
     linkage: Linkage,
@@ -20,5 +45,6 @@ def export_to_file(
     as_of: date | None = None,
 ) -> DataFrame:
     """Write the export's rows as one result file at ``path`` and read them back."""
-    write_result_parquet(export_alerts(linkage, params, canaries, as_of), path)
+    with shared_cohort(linkage, params) as (cut, cohort):
+        write_result_parquet(export_alerts(cut, params, canaries, as_of, cohort), path)
     return read_result_parquet(spark, path)
