@@ -262,6 +262,11 @@ def load_results_quarantine_job(spark, tables_dir):
     return _write_load(spark, tables_dir, "quarantine")
 
 
+def load_quarantine_job(spark, tables_dir):
+    """Rows of the files a quarantine load sets aside, each with its reject reason."""
+    return _load(spark, tables_dir, "quarantine").quarantine
+
+
 def write_registry_job(spark, tables_dir):
     """Append one load under a load id and count the registry before and after."""
     base = _registry(spark, tables_dir)

@@ -43,9 +43,9 @@ def parse_body(body: Column, digit_types=DIGIT_ID_TYPES) -> tuple[Column, Column
     or missing field fails.  Values are normalised as the registry stores
     them: digits only for the digit types, else stripped.
     """
-    text = F.decode(body, "UTF-8")
-    utf8_ok = F.encode(text, "UTF-8") == body
-    doc = F.try_parse_json(text)
+    raw = body.cast("string")
+    utf8_ok = F.is_valid_utf8(raw)
+    doc = F.try_parse_json(F.when(utf8_ok, raw))
     items = F.try_variant_get(doc, "$.identificadores", "array<variant>")
     items_ok = F.forall(
         items,
