@@ -2,9 +2,11 @@
 
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.sql import functions as F
 
 from vigil.plans.load import load_results
-from vigil.sources.registry import Registry, empty_registry
+from vigil.sources.registry import Registry, empty_registry, read_loads, write_registry
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 SCHEMA = (
@@ -123,3 +125,26 @@ def test_one_multi_file_load_equals_sequential_loads(spark):
     assert {(i["person_id"], i["id_value"]) for i in together.identifiers.collect()} == identifiers
     assert {(e["person_id"], e["method"], str(e["event_date"]), e["source_record_id"])
             for e in together.events.collect()} == events
+
+
+def test_registry_write_checks_deltas_and_replaces_only_its_load(spark, tmp_path):
+    root = str(tmp_path / "registry")
+    first = load(spark, [r("f1", 1), r("f1", 2, cpf="222")])
+    write_registry(first.persons, first.identifiers, first.events, root, "load-1", T0)
+    second = load(spark, [r("f1", 3, cpf="333")])
+    write_registry(second.persons, second.identifiers, second.events, root, "load-2", T0)
+    # Rewriting load-2 replaces it and leaves load-1 alone.
+    write_registry(second.persons, second.identifiers, second.events, root, "load-2", T0)
+    got = read_loads(spark, root)
+    assert sorted(x["person_id"] for x in got.identifiers.collect()) == [1, 2, 3]
+
+    two_owners = first.identifiers.withColumn("id_value", F.lit("999"))
+    with pytest.raises(ValueError, match="two owners"):
+        write_registry(first.persons, two_owners, first.events, root, "load-3", T0)
+    half = first.events.withColumn("source_system", F.lit("e-SUS APS"))
+    with pytest.raises(ValueError, match="half a provenance"):
+        write_registry(first.persons, first.identifiers, half, root, "load-3", T0)
+    blank = first.identifiers.withColumn("id_value", F.lit(""))
+    with pytest.raises(ValueError, match="missing key"):
+        write_registry(first.persons, blank, first.events, root, "load-3", T0)
+    assert sorted(x["person_id"] for x in read_loads(spark, root).identifiers.collect()) == [1, 2, 3]

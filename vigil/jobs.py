@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.operators import export as ex
 from vigil.operators import lookup, metrics, registry_ops, request_auth, staging, watchlist
 from vigil.operators.export import CanaryRow, ExportParams
+from vigil.operators.loading import identifier_conflicts
 from vigil.plans.canary import canary_roundtrip
 from vigil.plans.export import export_to_file
 from vigil.plans.load import load_results
@@ -233,7 +234,8 @@ def load_summary_job(spark, tables_dir):
 
 
 def _write_load(spark, tables_dir, mode):
-    outcome = _load(spark, tables_dir, mode)
+    registry = _registry(spark, tables_dir)
+    outcome = load_results(_rows(spark, tables_dir), registry, LOAD_TIME, mode)
     root = work_dir(spark, f"load-{mode}")
     write_registry(outcome.persons, outcome.identifiers, outcome.events, root, "load-0001", LOAD_TIME)
     persons = spark.read.schema(DELTA_SCHEMAS["persons"]).parquet(f"{root}/persons")
@@ -243,7 +245,8 @@ def _write_load(spark, tables_dir, mode):
         outcome.quarantine.write.parquet(f"{root}/quarantine")
     if outcome.failure_conflicts is not None:
         outcome.failure_conflicts.write.parquet(f"{root}/failure_conflicts")
-    outcome.conflicts.write.parquet(f"{root}/conflicts")
+    # Conflicts against the identifiers as written, not a recomputed delta.
+    identifier_conflicts(outcome.loaded_rows, registry, identifiers).write.parquet(f"{root}/conflicts")
     return outcome.summary(persons, identifiers, events)
 
 

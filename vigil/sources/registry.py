@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -114,27 +115,42 @@ def write_registry(
         return df.select(*columns[:-1], stamp.alias("created_at"), *extra)
 
     persons = shaped(new_persons, PERSON_COLUMNS)
-    identifiers = shaped(new_identifiers, IDENTIFIER_COLUMNS)
-    events = shaped(new_events, EVENT_COLUMNS)
-    _validate_deltas(identifiers, events)
-    for part, df in (("persons", persons), ("identifiers", identifiers), ("events", events)):
-        (
-            df.withColumn("load_id", F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(f"{root.rstrip('/')}/{part}")
-        )
+    # The checks and the writes read the same deltas: compute them once.
+    # Persisted blocks lost with an executor are recomputed from the plan.
+    identifiers = shaped(new_identifiers, IDENTIFIER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    events = shaped(new_events, EVENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _validate_deltas(identifiers, events)
+        for part, df in (("persons", persons), ("identifiers", identifiers), ("events", events)):
+            (
+                df.withColumn("load_id", F.lit(load_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("load_id")
+                .parquet(f"{root.rstrip('/')}/{part}")
+            )
+    finally:
+        identifiers.unpersist()
+        events.unpersist()
 
 
 def _validate_deltas(identifiers: DataFrame, events: DataFrame) -> None:
-    bad_ids = identifiers.select(
-        F.count_if(
-            F.col("person_id").isNull() | F.col("id_type").isNull()
-            | F.col("id_value").isNull() | (F.col("id_value") == "")
-        ).alias("bad")
+    """Fail before writing when a delta breaks a registry rule.
+
+    One pass per delta: identifier rows are grouped by pair (a partial
+    aggregation, so a repeated pair costs one row per task before the
+    shuffle) and both checks are read from the groups.
+    """
+    bad_key = (
+        F.col("person_id").isNull() | F.col("id_type").isNull()
+        | F.col("id_value").isNull() | (F.col("id_value") == "")
+    )
+    ids = (
+        identifiers.groupBy("id_type", "id_value")
+        .agg(F.count("*").alias("n"), F.count_if(bad_key).alias("bad"))
+        .agg(F.sum("bad").alias("bad"), F.count_if(F.col("n") > 1).alias("shared"))
+        .first()
     )
-    dup_ids = identifiers.groupBy("id_type", "id_value").count().filter("count > 1")
     bad_events = events.select(
         F.count_if(
             F.col("person_id").isNull() | F.col("event_type").isNull()
@@ -142,13 +158,13 @@ def _validate_deltas(identifiers: DataFrame, events: DataFrame) -> None:
             | F.col("raises_alert").isNull()
             | (F.col("source_system").isNull() != F.col("source_record_id").isNull())
         ).alias("bad")
-    )
+    ).first()["bad"]
     problems = []
-    if bad_ids.first()["bad"]:
+    if ids["bad"]:
         problems.append("identifier rows with a missing key")
-    if not dup_ids.isEmpty():
+    if ids["shared"]:
         problems.append("identifier pairs with two owners")
-    if bad_events.first()["bad"]:
+    if bad_events:
         problems.append("event rows with a missing column or half a provenance")
     if problems:
         raise ValueError("registry load rejected: " + "; ".join(problems))
