@@ -23,12 +23,19 @@ def shared_cohort(linkage: Linkage, params: ExportParams) -> Iterator[tuple[Link
     rescan the linkage records and reshuffle the people table.  The source
     and label rows are cut to cohort records (an exact subset for every
     branch) and kept alongside.  Everything is released on exit.
+
+    Repeated source and label rows are collapsed here.  The export keeps
+    one row per person and method and pairs it with distinct identifiers,
+    so repeats cannot change its result, while a record with k repeated
+    source rows and m repeated labels would otherwise reach the evidence
+    joins as k * m rows.  ``distinct`` combines repeats within each task
+    before its shuffle, so even one heavily repeated record stays cheap.
     """
     level = StorageLevel.MEMORY_AND_DISK
     cohort = select_cohort(linkage.records, linkage.people, params.cohort).persist(level)
     records = cohort.select("record_id")
-    sources = linkage.source_records.join(records, "record_id", "left_semi").persist(level)
-    labels = linkage.record_labels.join(records, "record_id", "left_semi").persist(level)
+    sources = linkage.source_records.join(records, "record_id", "left_semi").distinct().persist(level)
+    labels = linkage.record_labels.join(records, "record_id", "left_semi").distinct().persist(level)
     try:
         yield replace(linkage, source_records=sources, record_labels=labels), cohort
     finally:
