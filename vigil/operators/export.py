@@ -156,18 +156,18 @@ def coalesce_cns(cohort: DataFrame, source_records: DataFrame) -> DataFrame:
     """Per record the first card number present in source order, trimmed after choosing.
 
     A blank card counts as present and hides later sources; it then gives
-    nothing once trimmed.
+    nothing once trimmed.  The card is chosen per record before the join
+    (combined within each task first), and the join reuses that
+    partitioning, so a record's repeated source rows never reach it.
     """
     rank = F.array_position(F.array(*[F.lit(s) for s in CNS_SOURCE_ORDER]), F.col("source"))
-    cards = source_records.filter(F.col("cns").isNotNull() & (rank > 0)).select(
-        "record_id", rank.alias("_rank"), "cns"
-    )
-    first = (
-        cohort.select("record_id", "person_id")
-        .join(cards, "record_id")
-        .groupBy("record_id", "person_id")
+    cards = (
+        source_records.filter(F.col("cns").isNotNull() & (rank > 0))
+        .select("record_id", rank.alias("_rank"), "cns")
+        .groupBy("record_id")
         .agg(F.min_by("cns", "_rank").alias("cns"))
     )
+    first = cohort.select("record_id", "person_id").join(cards, "record_id")
     return (
         first.select("person_id", F.lit("cns").alias("id_type"), ascii_trim_or_null(F.col("cns")).alias("id_value"))
         .filter(F.col("id_value").isNotNull())
