@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 
-from vigil.operators.lookup import answer_requests, best_alert, eligible_alerts, parse_lookup_rows
+from vigil.operators.lookup import (
+    answer_from_index, answer_requests, best_alert, eligible_alerts, identifier_alert_index, parse_lookup_rows,
+)
 from vigil.operators.metrics import lookup_daily_metrics
 
 IDS = "person_id bigint, id_type string, id_value string, created_at timestamp"
@@ -126,3 +128,25 @@ def test_day_follows_the_zone(spark):
     )
     assert lookup_daily_metrics(df, "America/Recife").collect()[0]["day"] == dt.date(2026, 3, 1)
     assert lookup_daily_metrics(df).collect()[0]["day"] == dt.date(2026, 3, 2)
+
+
+def test_index_answers_equal_registry_answers(spark):
+    one, two = pair("cpf", "11111111111"), pair("cpf", "22222222222")
+    bodies = [
+        {"identificadores": [one]},
+        {"identificadores": [one, two]},
+        {"identificadores": [two]},
+        {"identificadores": [pair("cns", " 333 ")]},
+        {"identificadores": [pair("cpf", "")]},
+        {"identificadores": [one, pair("cpf", "999"), one]},
+        {"identificadores": [one] * 11},
+        b"not json",
+    ]
+    ids, events = registry(spark)
+    columns = ("request_id", "status", "related", "method", "event_date", "source_system", "source_record_id")
+    for path in ("/api/v1/relacao/violencia", "/api/v1/relacao/outro"):
+        parsed = requests(spark, bodies, path)
+        direct = answer_requests(parsed, ids, events).select(*columns).collect()
+        indexed = answer_from_index(parsed, identifier_alert_index(ids, events)).select(*columns).collect()
+        assert sorted(direct) == sorted(indexed)
+        assert len(indexed) == len(bodies)

@@ -45,3 +45,14 @@ def test_lookup_batch_matches_python(spark, data_root, scale):
     want = bf.lookup(folder, *_args())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookup_from_index_matches_python(spark, data_root, scale):
+    folder = data_root / scale
+    df = jobs.lookup_from_index_job(spark, str(folder))
+    got = {r["request_id"]: (r["status"], r["related"], r["method"], r["event_date"], r["source_system"],
+                             r["source_record_id"])
+           for r in df.collect()}
+    assert df.count() == len(got)
+    assert got == bf.lookup(folder, *_args())

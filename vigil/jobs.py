@@ -21,7 +21,7 @@ from vigil.operators.loading import identifier_conflicts
 from vigil.plans.canary import canary_roundtrip
 from vigil.plans.export import export_to_file
 from vigil.plans.load import load_results
-from vigil.plans.lookup import lookup_batch
+from vigil.plans.lookup import lookup_batch, lookup_from_index
 from vigil.plans.reports import positivity_report, refreshed_counters
 from vigil.schemas import CLASSIFIER, PRIMARY_CARE_SYSTEM, SEMANTIC
 from vigil.session import work_dir
@@ -383,6 +383,14 @@ def identifier_alert_index_job(spark, tables_dir):
     )
 
 
+def lookup_from_index_job(spark, tables_dir):
+    """Answers to every authorised lookup request, read from a stored identifier alert index."""
+    registry = _registry(spark, tables_dir)
+    root = work_dir(spark, "index")
+    lookup.identifier_alert_index(registry.identifiers, registry.events).write.parquet(f"{root}/index")
+    return lookup_from_index(_log(spark, tables_dir), spark.read.parquet(f"{root}/index"), SERVICE_POLICY)
+
+
 # Counters and reports -------------------------------------------------------
 
 def _stored_metrics(spark, tables_dir):

@@ -166,39 +166,73 @@ def best_alert(eligible: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(
-    parsed: DataFrame,
-    identifiers: DataFrame,
-    events: DataFrame,
-    event_types=(VIOLENCE,),
-    max_ids: int = 10,
-) -> DataFrame:
-    """One answer per parsed request: positive, negative, conflict or invalid.
+def _request_pairs(parsed: DataFrame, event_types, max_ids: int) -> DataFrame:
+    """Each validated request exploded into its non-empty pairs.
 
-    A single pass: each request row is exploded into its pairs (an invalid
-    or empty request keeps one row without a pair), left-joined to the
-    identifier owners, aggregated back to one row per request, then joined
-    to best alerts.  Requests not resolved to exactly one person get a join
-    key no person has, unique per request, so they spread evenly instead of
-    piling up on a NULL key.
+    An invalid or empty request keeps one row without a pair, so every
+    request reaches the aggregation back to one row per request.
     """
     checked = validate_requests(parsed, event_types, max_ids)
     pairs = F.when(F.col("valid"), F.col("identifiers"))
-    exploded = checked.select(
+    return checked.select(
         "request_id", "requested_at", "endpoint", "event_type", "valid",
         F.explode_outer(F.filter(pairs, lambda p: p["id_value"] != "")).alias("p"),
     ).select(
         "request_id", "requested_at", "endpoint", "event_type", "valid",
         F.col("p.id_type").alias("id_type"), F.col("p.id_value").alias("id_value"),
     )
-    matched = exploded.join(identifier_owners(identifiers), ["id_type", "id_value"], "left")
-    per_request = matched.groupBy("request_id").agg(
+
+
+def _request_fields():
+    return (
         F.first("requested_at").alias("requested_at"),
         F.first("endpoint").alias("endpoint"),
         F.first("event_type").alias("event_type"),
         F.first("valid").alias("valid"),
         F.array_sort(F.collect_set("person_id")).alias("person_ids"),
     )
+
+
+def _answer_columns(df: DataFrame, has_alert: Column) -> DataFrame:
+    """Status and response fields from ``valid``, ``person_ids`` and ``a_*`` alert columns."""
+    n = F.size("person_ids")
+    status = (
+        F.when(~F.col("valid"), F.lit("invalid"))
+        .when(n > 1, F.lit("conflict"))
+        .when(F.coalesce(has_alert, F.lit(False)), F.lit("positive"))
+        .otherwise(F.lit("negative"))
+    )
+    positive = status == "positive"
+    return df.select(
+        "request_id", "requested_at", "endpoint", "event_type",
+        status.alias("status"),
+        F.when(positive, True).when(status == "negative", False).alias("related"),
+        F.when(positive, F.col("a_method")).alias("method"),
+        F.when(positive, F.col("a_date").cast("string")).alias("event_date"),
+        F.when(positive, F.col("a_system")).alias("source_system"),
+        F.when(positive, F.col("a_record")).alias("source_record_id"),
+    )
+
+
+def answer_requests(
+    parsed: DataFrame,
+    identifiers: DataFrame,
+    events: DataFrame,
+    event_types=(VIOLENCE,),
+    max_ids: int = 10,
+) -> DataFrame:
+    """One answer per parsed request: positive, negative, conflict or invalid.
+
+    A single pass: each request row is exploded into its pairs, left-joined
+    to the identifier owners, aggregated back to one row per request, then
+    joined to best alerts.  Requests not resolved to exactly one person get
+    a join key no person has, unique per request, so they spread evenly
+    instead of piling up on a NULL key.
+    """
+    matched = _request_pairs(parsed, event_types, max_ids).join(
+        identifier_owners(identifiers), ["id_type", "id_value"], "left"
+    )
+    per_request = matched.groupBy("request_id").agg(*_request_fields())
     n = F.size("person_ids")
     keyed = per_request.withColumn(
         "_person", F.when(F.col("valid") & (n == 1), F.col("person_ids")[0]).otherwise(-1 - F.col("request_id"))
@@ -214,21 +248,34 @@ def answer_requests(
         (keyed["_person"] == best["_person"]) & (keyed["event_type"] == best["_type"]) & (n == 1),
         "left",
     )
-    status = (
-        F.when(~F.col("valid"), F.lit("invalid"))
-        .when(n > 1, F.lit("conflict"))
-        .when(F.coalesce(F.col("_alert"), F.lit(False)), F.lit("positive"))
-        .otherwise(F.lit("negative"))
+    return _answer_columns(joined, F.col("_alert"))
+
+
+def answer_from_index(
+    parsed: DataFrame,
+    index: DataFrame,
+    event_type: str = VIOLENCE,
+    max_ids: int = 10,
+) -> DataFrame:
+    """The answers of ``answer_requests``, read from an identifier alert index.
+
+    ``index`` is ``identifier_alert_index`` for ``event_type``: each
+    identifier already carries its person's best alert, so a request needs
+    one join and one aggregation.  A request resolved to one person takes
+    that person's alert, the same on every matching index row.
+    """
+    alert = F.struct(
+        F.col("related"), F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
+        F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
     )
-    positive = status == "positive"
-    return joined.select(
-        "request_id", "requested_at", "endpoint", "event_type",
-        status.alias("status"),
-        F.when(positive, True).when(status == "negative", False).alias("related"),
-        F.when(positive, F.col("a_method")).alias("method"),
-        F.when(positive, F.col("a_date").cast("string")).alias("event_date"),
-        F.when(positive, F.col("a_system")).alias("source_system"),
-        F.when(positive, F.col("a_record")).alias("source_record_id"),
+    entries = index.select("id_type", "id_value", "person_id", alert.alias("_alert"))
+    matched = _request_pairs(parsed, (event_type,), max_ids).join(entries, ["id_type", "id_value"], "left")
+    per_request = matched.groupBy("request_id").agg(
+        *_request_fields(), F.max("_alert").alias("_alert")
+    )
+    one = F.size("person_ids") == 1
+    return _answer_columns(
+        per_request.select("*", "_alert.*"), F.col("valid") & one & F.col("related")
     )
 
 
