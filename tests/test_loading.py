@@ -148,3 +148,17 @@ def test_registry_write_checks_deltas_and_replaces_only_its_load(spark, tmp_path
     with pytest.raises(ValueError, match="missing key"):
         write_registry(first.persons, blank, first.events, root, "load-3", T0)
     assert sorted(x["person_id"] for x in read_loads(spark, root).identifiers.collect()) == [1, 2, 3]
+
+
+def test_conflict_report_names_the_owner_file(spark):
+    registered = spark.createDataFrame(
+        [(7, "cpf", "777", T0)], "person_id bigint, id_type string, id_value string, created_at timestamp"
+    )
+    base = Registry(identifiers=registered, events=empty_registry(spark).events)
+    out = load(spark, [r("f1", 1, cpf="111"), r("f1", 2, cpf="111"), r("f2", 3, cpf="111"), r("f2", 3, cpf="111"),
+                       r("f2", 4, cpf="777")], base)
+    got = sorted(
+        (x["file_name"], x["new_person_id"], x["existing_person_id"], x["owner_file_name"], x["rows"])
+        for x in out.conflict_report().collect()
+    )
+    assert got == [("f1", 2, 1, "f1", 1), ("f2", 3, 1, "f1", 2), ("f2", 4, 7, None, 1)]

@@ -32,6 +32,7 @@ CASES = {
     "new_identifiers": (jobs.new_identifiers_job, loading_sql.NEW_IDENTIFIER_PAIRS),
     "identifier_conflicts": (jobs.identifier_conflicts_job, loading_sql.IDENTIFIER_CONFLICT_ROWS),
     "conflict_sample": (jobs.conflict_sample_job, loading_sql.CONFLICT_SAMPLE_ROWS),
+    "load_conflict_report": (jobs.load_conflict_report_job, loading_sql.CONFLICT_REPORT_ROWS),
     "new_events": (jobs.new_events_job, loading_sql.NEW_EVENT_ROWS),
     "load_summary": (jobs.load_summary_job, loading_sql.LOAD_SUMMARY_ROWS),
     "load_results": (jobs.load_results_job, loading_sql.LOAD_SUMMARY_ROWS),
@@ -95,8 +96,8 @@ def test_export_file_is_assembled_rows_plus_canaries(spark, data_root, scale):
     assert len(keys) == len(set(keys))
 
 
-LOAD_CASES = ["new_persons", "new_identifiers", "identifier_conflicts", "conflict_sample", "new_events",
-              "load_summary", "stage_results"]
+LOAD_CASES = ["new_persons", "new_identifiers", "identifier_conflicts", "conflict_sample", "load_conflict_report",
+              "new_events", "load_summary", "stage_results"]
 
 
 @pytest.mark.parametrize("name", LOAD_CASES)

@@ -223,6 +223,11 @@ def conflict_sample_job(spark, tables_dir):
     return _load(spark, tables_dir).conflict_sample
 
 
+def load_conflict_report_job(spark, tables_dir):
+    """Distinct identifier conflicts of the load, naming the file on each side."""
+    return _load(spark, tables_dir).conflict_report()
+
+
 def new_events_job(spark, tables_dir):
     """Events the load inserts."""
     return _load(spark, tables_dir).events

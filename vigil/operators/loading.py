@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.sizing import bounded_broadcast
 from vigil.sources.registry import Registry
 
 EVENT_VALUE_COLUMNS = (
@@ -57,10 +58,13 @@ def new_identifiers(loaded: DataFrame, registry: Registry, load_time: datetime)
     )
 
 
-def identifier_conflicts(loaded: DataFrame, registry: Registry, identifiers: DataFrame) -> DataFrame:
-    """Loaded rows whose identifier belongs to another person, repeats kept."""
-    owners = registered_owners(registry).unionByName(
-        identifiers.select("id_type", "id_value", F.col("person_id").alias("owner_id"))
+def _conflict_rows(loaded: DataFrame, registry: Registry, identifiers: DataFrame) -> DataFrame:
+    """Loaded rows against the pair's owner; ``owner_batch_seq`` is NULL for registered owners."""
+    owners = registered_owners(registry).withColumn("owner_batch_seq", F.lit(None).cast("int")).unionByName(
+        identifiers.select(
+            "id_type", "id_value", F.col("person_id").alias("owner_id"),
+            F.col("batch_seq").cast("int").alias("owner_batch_seq"),
+        )
     )
     return (
         _with_value(loaded)
@@ -70,10 +74,33 @@ def identifier_conflicts(loaded: DataFrame, registry: Registry, identifiers: Dat
             "batch_seq", "file_name", "id_type", "id_value",
             F.col("person_id").alias("new_person_id"),
             F.col("owner_id").alias("existing_person_id"),
+            "owner_batch_seq",
         )
     )
 
 
+def identifier_conflicts(loaded: DataFrame, registry: Registry, identifiers: DataFrame) -> DataFrame:
+    """Loaded rows whose identifier belongs to another person, repeats kept."""
+    return _conflict_rows(loaded, registry, identifiers).drop("owner_batch_seq")
+
+
+def conflict_report(loaded: DataFrame, registry: Registry, identifiers: DataFrame, files: DataFrame) -> DataFrame:
+    """Each distinct conflict of a load, with the file on each side and its row count.
+
+    ``owner_file_name`` is the file of this load that brought the owner's
+    pair, or NULL when the owner was registered before the load.  ``files``
+    lists ``(batch_seq, file_name)`` of the load, one row per file.
+    """
+    names = files.select(
+        F.col("batch_seq").cast("int").alias("owner_batch_seq"), F.col("file_name").alias("owner_file_name")
+    )
+    keys = ("batch_seq", "file_name", "id_type", "id_value", "new_person_id", "existing_person_id", "owner_batch_seq")
+    counted = _conflict_rows(loaded, registry, identifiers).groupBy(*keys).agg(F.count("*").alias("rows"))
+    return counted.join(bounded_broadcast(names), "owner_batch_seq", "left").select(
+        *keys[:-1], "owner_batch_seq", "owner_file_name", "rows"
+    )
+
+
 def conflict_sample(conflicts: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` conflicts per file, the first in ascending order of all columns."""
     order = Window.partitionBy("batch_seq").orderBy(

@@ -95,3 +95,13 @@ UNION ALL
 SELECT NULL, NULL, coalesce(sum(rows_counted), 0), coalesce(sum(rows_staged), 0), coalesce(sum(persons_inserted), 0),
        coalesce(sum(identifiers_inserted), 0), coalesce(sum(events_inserted), 0)
 FROM per_file"""
+
+# Distinct conflicts with the file that brought the owner's pair in this load
+# (NULL when the owner was registered before it) and the number of rows.
+CONFLICT_REPORT_ROWS = f"""WITH {LOADED_CTES}
+SELECT c.batch_seq, c.file_name, c.id_type, c.id_value, c.new_person_id, c.existing_person_id,
+       n.batch_seq AS owner_batch_seq, f.file_name AS owner_file_name, count(*) AS rows
+FROM conflicts c
+LEFT JOIN new_ids n ON n.id_type = c.id_type AND n.id_value = c.id_value AND n.person_id = c.existing_person_id
+LEFT JOIN files f ON f.batch_seq = n.batch_seq
+GROUP BY ALL"""

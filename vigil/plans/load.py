@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.sizing import bounded_broadcast
 from vigil.operators.loading import (
-    conflict_sample, identifier_conflicts, load_summary, new_events, new_identifiers, new_persons,
+    conflict_report, conflict_sample, identifier_conflicts, load_summary, new_events, new_identifiers, new_persons,
 )
 from vigil.operators.staging import file_order, stage_results
 from vigil.sources.registry import Registry
@@ -56,6 +56,7 @@ class LoadOutcome:
     quarantine: DataFrame | None
     failure: LoadFailure | None
     failure_conflicts: DataFrame | None
+    registry: Registry
 
     @property
     def loaded_files(self) -> DataFrame:
@@ -71,6 +72,10 @@ class LoadOutcome:
             self.loaded_files,
         )
 
+    def conflict_report(self) -> DataFrame:
+        """Distinct conflicts of the loaded files with the file on each side."""
+        return conflict_report(self.loaded_rows, self.registry, self.identifiers, self.loaded_files)
+
     def raise_for_failure(self) -> None:
         if self.failure is not None:
             f = self.failure
@@ -172,4 +177,5 @@ def load_results(
         quarantine=quarantine,
         failure=failure,
         failure_conflicts=failure_conflicts,
+        registry=registry,
     )
