@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
-from vigil.operators.watchlist import match_watchlist, verify_watchlist, watchlist_alert_summary, watchlist_status
+from vigil.operators.watchlist import (
+    match_watchlist, sheet_statuses, verify_watchlist, watchlist_alert_summary, watchlist_status,
+)
 from vigil.schemas import TABLE_SCHEMAS
 from vigil.sources.registry import Registry
 
@@ -61,3 +63,11 @@ def test_step_by_step_equals_report(spark):
 def test_non_numeric_person_id_fails(spark):
     with pytest.raises(Exception):
         verify_watchlist(sheet(spark, [("1", "abc")]), registry(spark)).collect()
+
+
+def test_per_person_summary_equals_summary_of_matched_rows(spark):
+    reg = registry(spark)
+    cols = ["row_id", "n_events", "in_alert", "methods_with_alert", "methods_without_alert"]
+    via_match = watchlist_alert_summary(match_watchlist(sheet(spark, ROWS), reg)).select(*cols).collect()
+    per_person = sheet_statuses(sheet(spark, ROWS), reg).select(*cols).collect()
+    assert sorted(via_match) == sorted(per_person)

@@ -485,15 +485,21 @@ def match_watchlist_job(spark, tables_dir):
 
 
 def watchlist_alert_summary_job(spark, tables_dir):
-    """Per sheet row: events, any alert, methods with and without alert."""
-    matched = watchlist.match_watchlist(_sheet(spark, tables_dir), _registry(spark, tables_dir))
-    return watchlist.watchlist_alert_summary(matched)
+    """Per sheet row: events, any alert, methods with and without alert.
+
+    Summarised per person before meeting the sheet; ``watchlist_alert_summary``
+    over ``match_watchlist`` gives the same rows.
+    """
+    return watchlist.sheet_statuses(_sheet(spark, tables_dir), _registry(spark, tables_dir)).select(
+        "row_id", "n_events", "in_alert", "methods_with_alert", "methods_without_alert"
+    )
 
 
 def watchlist_status_job(spark, tables_dir):
     """Per sheet row, the first matching of the five statuses."""
-    matched = watchlist.match_watchlist(_sheet(spark, tables_dir), _registry(spark, tables_dir))
-    return watchlist.watchlist_status(matched, watchlist.watchlist_alert_summary(matched))
+    return watchlist.sheet_statuses(_sheet(spark, tables_dir), _registry(spark, tables_dir)).select(
+        "row_id", "status"
+    )
 
 
 def verify_watchlist_job(spark, tables_dir):

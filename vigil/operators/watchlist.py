@@ -95,8 +95,13 @@ def watchlist_status(matched: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def verify_watchlist(watchlist: DataFrame, registry: Registry) -> DataFrame:
-    """Status report per sheet row, ordered by numeric row id with blanks last."""
+def sheet_statuses(watchlist: DataFrame, registry: Registry) -> DataFrame:
+    """Each sheet row with its person's summary and status, in no particular order.
+
+    Events are summarised per person first (combined within each task
+    before the shuffle), so a person with very many events reaches the
+    join with the sheet as one row.
+    """
     keyed = watchlist.withColumn("person_key", person_key(F.col("id_pessoa")))
     found = registry.person_ids().select(F.col("person_id").alias("person_key"), F.lit(True).alias("_found"))
     per_person = person_alert_summary(registry.events).withColumnRenamed("person_id", "person_key")
@@ -106,6 +111,15 @@ def verify_watchlist(watchlist: DataFrame, registry: Registry) -> DataFrame:
         F.col("n_events"), F.col("in_alert"),
     )
     return joined.select(
-        "row_id", "nome", "nome_encontrado", "id_pessoa", "in_alert",
+        "row_id", "nome", "nome_encontrado", "id_pessoa",
+        F.coalesce(F.col("n_events"), F.lit(0)).alias("n_events"), "in_alert",
         "methods_with_alert", "methods_without_alert", status.alias("status"),
+    )
+
+
+def verify_watchlist(watchlist: DataFrame, registry: Registry) -> DataFrame:
+    """Status report per sheet row, ordered by numeric row id with blanks last."""
+    return sheet_statuses(watchlist, registry).select(
+        "row_id", "nome", "nome_encontrado", "id_pessoa", "in_alert",
+        "methods_with_alert", "methods_without_alert", "status",
     ).orderBy(F.col("row_id").try_cast("bigint").asc_nulls_last(), F.col("row_id").asc_nulls_last())
