@@ -76,6 +76,10 @@ class LoadOutcome:
         """Distinct conflicts of the loaded files with the file on each side."""
         return conflict_report(self.loaded_rows, self.registry, self.identifiers, self.loaded_files)
 
+    def release(self) -> None:
+        """Drop the cached staged rows once everything of this load is written."""
+        self.staged.unpersist()
+
     def raise_for_failure(self) -> None:
         if self.failure is not None:
             f = self.failure
