@@ -162,3 +162,19 @@ def test_conflict_report_names_the_owner_file(spark):
         for x in out.conflict_report().collect()
     )
     assert got == [("f1", 2, 1, "f1", 1), ("f2", 3, 1, "f1", 2), ("f2", 4, 7, None, 1)]
+
+
+def test_schema_report_fails_its_file(spark):
+    rows = [r("f1", 1, cpf="111"), r("f2", 2, cpf="222"), r("f3", 3, cpf="333")]
+    report = spark.createDataFrame(
+        [("f1", [], True), ("f2", ["gera_alerta"], False), ("f3", [], True)],
+        "file_name string, missing array<string>, ok boolean",
+    )
+    df = spark.createDataFrame(rows, SCHEMA)
+    stopped = load_results(df, empty_registry(spark), T0, "stop", schema_report=report)
+    assert (stopped.failure.batch_seq, stopped.failure.file_name) == (2, "f2")
+    assert stopped.failure.reason == "missing columns: gera_alerta"
+    assert [x["person_id"] for x in stopped.identifiers.collect()] == [1]
+    kept = load_results(df, empty_registry(spark), T0, "quarantine", schema_report=report)
+    assert sorted(x["person_id"] for x in kept.identifiers.collect()) == [1, 3]
+    assert [(x["file_name"], x["reject_reason"]) for x in kept.quarantine.collect()] == [("f2", "schema")]

@@ -119,7 +119,7 @@ def load_results(
         F.min("reject_reason").alias("reason"), F.count("*").alias("rejected_rows")
     )
     if schema_report is not None:
-        schema_bad = schema_report.filter(~F.col("ok")).select(
+        schema_bad = schema_report.filter(~F.col("ok")).join(files, "file_name").select(
             "batch_seq",
             F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")).alias("reason"),
             F.lit(0).cast("bigint").alias("rejected_rows"),
