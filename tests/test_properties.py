@@ -12,7 +12,9 @@ from compare import norm
 from vigil import jobs
 from vigil.functions.text import collapse_whitespace, digits_only, null_junk, strip_unicode
 from vigil.operators import export as ex
-from vigil.operators.registry_ops import audit_constraints
+from vigil.operators import lookup as lk
+from vigil.operators.registry_ops import audit_constraints, erase_persons
+from vigil.operators.watchlist import person_key, verify_watchlist
 from vigil.plans.load import load_results
 from vigil.plans.lookup import lookup_batch
 from vigil.schemas import TABLE_SCHEMAS
@@ -72,3 +74,27 @@ def test_audit_finds_nothing_after_a_load_into_an_empty_registry(spark, data_roo
     found = {r["rule"]: r["violations"] for r in report.collect()}
     assert found and all(v == 0 for v in found.values()), found
     assert outcome.identifiers.count() > 0 and outcome.events.count() > 0
+
+
+def test_erased_persons_leave_no_trace_in_lookups_watchlist_or_index(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    registry, sheet, log = jobs._registry(spark, folder), jobs._sheet(spark, folder), jobs._log(spark, folder)
+    # Erase every registered person the watchlist names.
+    named = sheet.select(person_key(F.col("id_pessoa")).alias("person_id")).dropna()
+    erased = {r["person_id"] for r in named.join(registry.person_ids(), "person_id").collect()}
+    assert erased
+    reduced = erase_persons(registry, spark.createDataFrame([(p,) for p in erased], "person_id bigint"))
+
+    index = lk.identifier_alert_index(reduced.identifiers, reduced.events)
+    assert index.filter(F.col("person_id").isin(*erased)).count() == 0
+
+    report = verify_watchlist(sheet, reduced).select(person_key(F.col("id_pessoa")).alias("pid"), "status")
+    statuses = [r["status"] for r in report.filter(F.col("pid").isin(*erased)).collect()]
+    assert statuses and set(statuses) == {"not_found"}
+
+    parsed = lk.validate_requests(lk.parse_requests(log)).filter("valid")
+    before = lk.resolve_identifiers(parsed, registry.identifiers).collect()
+    only_erased = {r["request_id"] for r in before if r["person_ids"] and set(r["person_ids"]) <= erased}
+    after = {r["request_id"]: r["status"] for r in lookup_batch(log, reduced, jobs.SERVICE_POLICY).collect()}
+    assert all(after[i] == "negative" for i in only_erased if i in after)
+    assert any(i in after for i in only_erased)
