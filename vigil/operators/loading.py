@@ -23,10 +23,27 @@ EVENT_VALUE_COLUMNS = (
 EVENT_KEY = ("person_id", "event_type", "method", "source_system", "source_record_id")
 
 
+def touching(df: DataFrame, keys, present: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``present``.
+
+    A load only ever compares its own keys with the registry, and a load is
+    small next to a registry.  Cutting the registry to the load's keys first
+    means that, when those keys fit a broadcast, the registry is filtered
+    as it is scanned and only its matching rows reach a shuffle.
+    """
+    keys = list(keys)
+    return df.join(present.select(*keys).distinct(), keys, "left_semi")
+
+
 def new_persons(loaded: DataFrame, registry: Registry, load_time: datetime) -> DataFrame:
     """Distinct persons of the loaded rows not registered, with their first file."""
     first = loaded.groupBy("person_id").agg(F.min("batch_seq").alias("batch_seq"))
-    return first.join(registry.person_ids(), "person_id", "left_anti").select(
+    known = (
+        touching(registry.identifiers.select("person_id"), ["person_id"], first)
+        .unionByName(touching(registry.events.select("person_id"), ["person_id"], first))
+        .distinct()
+    )
+    return first.join(known, "person_id", "left_anti").select(
         "person_id", "batch_seq", F.lit(load_time).cast("timestamp").alias("created_at")
     )
 
@@ -35,11 +52,12 @@ def _with_value(loaded: DataFrame) -> DataFrame:
     return loaded.filter(F.col("id_value") != "")
 
 
-def registered_owners(registry: Registry) -> DataFrame:
-    """One owner per registered ``(id_type, id_value)``."""
-    return registry.identifiers.groupBy("id_type", "id_value").agg(
-        F.min("person_id").alias("owner_id")
-    )
+def registered_owners(registry: Registry, among: DataFrame | None = None) -> DataFrame:
+    """One owner per registered ``(id_type, id_value)``, or per pair of ``among`` only."""
+    identifiers = registry.identifiers
+    if among is not None:
+        identifiers = touching(identifiers, ["id_type", "id_value"], among)
+    return identifiers.groupBy("id_type", "id_value").agg(F.min("person_id").alias("owner_id"))
 
 
 def new_identifiers(loaded: DataFrame, registry: Registry, load_time: datetime) -> DataFrame:
@@ -47,9 +65,9 @@ def new_identifiers(loaded: DataFrame, registry: Registry, load_time: datetime)
     first = _with_value(loaded).groupBy("id_type", "id_value").agg(
         F.min(F.struct("batch_seq", "person_id")).alias("_first")
     )
-    return first.join(
-        registry.identifiers.select("id_type", "id_value").distinct(), ["id_type", "id_value"], "left_anti"
-    ).select(
+    pair = ["id_type", "id_value"]
+    known = touching(registry.identifiers.select(*pair), pair, first).distinct()
+    return first.join(known, pair, "left_anti").select(
         F.col("_first.person_id").alias("person_id"),
         "id_type",
         "id_value",
@@ -60,15 +78,15 @@ def new_identifiers(loaded: DataFrame, registry: Registry, load_time: datetime)
 
 def _conflict_rows(loaded: DataFrame, registry: Registry, identifiers: DataFrame) -> DataFrame:
     """Loaded rows against the pair's owner; ``owner_batch_seq`` is NULL for registered owners."""
-    owners = registered_owners(registry).withColumn("owner_batch_seq", F.lit(None).cast("int")).unionByName(
+    mine = _with_value(loaded)
+    owners = registered_owners(registry, mine).withColumn("owner_batch_seq", F.lit(None).cast("int")).unionByName(
         identifiers.select(
             "id_type", "id_value", F.col("person_id").alias("owner_id"),
             F.col("batch_seq").cast("int").alias("owner_batch_seq"),
         )
     )
     return (
-        _with_value(loaded)
-        .join(owners, ["id_type", "id_value"])
+        mine.join(owners, ["id_type", "id_value"])
         .filter(F.col("owner_id") != F.col("person_id"))
         .select(
             "batch_seq", "file_name", "id_type", "id_value",
@@ -120,12 +138,13 @@ def new_events(loaded: DataFrame, registry: Registry, load_time: datetime) -> Da
     distinct = loaded.select("batch_seq", *EVENT_VALUE_COLUMNS).distinct()
     sourced = F.col("source_system").isNotNull() & F.col("source_record_id").isNotNull()
     unsourced_rows = distinct.filter(~sourced)
-    known = registry.events.filter(sourced).select(*EVENT_KEY).distinct()
+    candidates = distinct.filter(sourced)
+    known = touching(registry.events.filter(sourced).select(*EVENT_KEY), EVENT_KEY, candidates).distinct()
     order = Window.partitionBy(*EVENT_KEY).orderBy(
         F.col("batch_seq").asc(), F.col("event_date").desc(), F.col("raises_alert").desc()
     )
     sourced_rows = (
-        distinct.filter(sourced)
+        candidates
         .join(known, list(EVENT_KEY), "left_anti")
         .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") == 1)
