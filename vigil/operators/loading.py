@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.sizing import bounded_broadcast
+from vigil.operators.keys import touching
 from vigil.sources.registry import Registry
 
 EVENT_VALUE_COLUMNS = (
@@ -23,18 +24,6 @@ EVENT_VALUE_COLUMNS = (
 EVENT_KEY = ("person_id", "event_type", "method", "source_system", "source_record_id")
 
 
-def touching(df: DataFrame, keys, present: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` occur in ``present``.
-
-    A load only ever compares its own keys with the registry, and a load is
-    small next to a registry.  Cutting the registry to the load's keys first
-    means that, when those keys fit a broadcast, the registry is filtered
-    as it is scanned and only its matching rows reach a shuffle.
-    """
-    keys = list(keys)
-    return df.join(present.select(*keys).distinct(), keys, "left_semi")
-
-
 def new_persons(loaded: DataFrame, registry: Registry, load_time: datetime) -> DataFrame:
     """Distinct persons of the loaded rows not registered, with their first file."""
     first = loaded.groupBy("person_id").agg(F.min("batch_seq").alias("batch_seq"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.text import digits_only, strip_unicode
+from vigil.operators.keys import touching
 from vigil.operators.request_auth import distinct_requests
 from vigil.schemas import DIGIT_ID_TYPES, NO_METHOD, NOTIFICATION, SEMANTIC, VIOLENCE
 
@@ -229,15 +230,18 @@ def answer_requests(
     a join key no person has, unique per request, so they spread evenly
     instead of piling up on a NULL key.
     """
-    matched = _request_pairs(parsed, event_types, max_ids).join(
-        identifier_owners(identifiers), ["id_type", "id_value"], "left"
-    )
+    pairs = _request_pairs(parsed, event_types, max_ids)
+    pair = ["id_type", "id_value"]
+    owners = identifier_owners(touching(identifiers, pair, pairs.filter(F.col("id_value").isNotNull())))
+    matched = pairs.join(owners, pair, "left")
     per_request = matched.groupBy("request_id").agg(*_request_fields())
     n = F.size("person_ids")
     keyed = per_request.withColumn(
         "_person", F.when(F.col("valid") & (n == 1), F.col("person_ids")[0]).otherwise(-1 - F.col("request_id"))
     )
-    best = best_alert(eligible_alerts(events, tuple(event_types))).select(
+    # Only the persons some request resolved to can give an alert.
+    asked = owners.select("person_id")
+    best = best_alert(eligible_alerts(touching(events, ["person_id"], asked), tuple(event_types))).select(
         F.col("person_id").alias("_person"), F.col("event_type").alias("_type"),
         F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
         F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
@@ -268,8 +272,12 @@ def answer_from_index(
         F.col("related"), F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
         F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
     )
-    entries = index.select("id_type", "id_value", "person_id", alert.alias("_alert"))
-    matched = _request_pairs(parsed, (event_type,), max_ids).join(entries, ["id_type", "id_value"], "left")
+    pairs = _request_pairs(parsed, (event_type,), max_ids)
+    pair = ["id_type", "id_value"]
+    entries = touching(index, pair, pairs.filter(F.col("id_value").isNotNull())).select(
+        "id_type", "id_value", "person_id", alert.alias("_alert")
+    )
+    matched = pairs.join(entries, pair, "left")
     per_request = matched.groupBy("request_id").agg(
         *_request_fields(), F.max("_alert").alias("_alert")
     )
