@@ -147,6 +147,10 @@ def test_index_answers_equal_registry_answers(spark):
     for path in ("/api/v1/relacao/violencia", "/api/v1/relacao/outro"):
         parsed = requests(spark, bodies, path)
         direct = answer_requests(parsed, ids, events).select(*columns).collect()
-        indexed = answer_from_index(parsed, identifier_alert_index(ids, events)).select(*columns).collect()
-        assert sorted(direct) == sorted(indexed)
-        assert len(indexed) == len(bodies)
+        index = identifier_alert_index(ids, events)
+        for cut in (False, True):
+            assert sorted(direct) == sorted(
+                answer_requests(parsed, ids, events, cut_registry=cut).select(*columns).collect())
+            indexed = answer_from_index(parsed, index, cut_registry=cut).select(*columns).collect()
+            assert sorted(direct) == sorted(indexed)
+            assert len(indexed) == len(bodies)

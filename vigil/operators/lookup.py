@@ -221,6 +221,7 @@ def answer_requests(
     events: DataFrame,
     event_types=(VIOLENCE,),
     max_ids: int = 10,
+    cut_registry: bool = False,
 ) -> DataFrame:
     """One answer per parsed request: positive, negative, conflict or invalid.
 
@@ -229,19 +230,28 @@ def answer_requests(
     joined to best alerts.  Requests not resolved to exactly one person get
     a join key no person has, unique per request, so they spread evenly
     instead of piling up on a NULL key.
+
+    ``cut_registry`` first cuts the registry to the batch's pairs and their
+    persons.  That pays when the batch is small next to the registry (a
+    stream micro-batch): the registry is then filtered as it is scanned.
+    It costs two more passes over the requests, so a whole request log
+    answered at once leaves it off.
     """
     pairs = _request_pairs(parsed, event_types, max_ids)
     pair = ["id_type", "id_value"]
-    owners = identifier_owners(touching(identifiers, pair, pairs.filter(F.col("id_value").isNotNull())))
+    if cut_registry:
+        identifiers = touching(identifiers, pair, pairs.filter(F.col("id_value").isNotNull()))
+    owners = identifier_owners(identifiers)
     matched = pairs.join(owners, pair, "left")
     per_request = matched.groupBy("request_id").agg(*_request_fields())
     n = F.size("person_ids")
     keyed = per_request.withColumn(
         "_person", F.when(F.col("valid") & (n == 1), F.col("person_ids")[0]).otherwise(-1 - F.col("request_id"))
     )
-    # Only the persons some request resolved to can give an alert.
-    asked = owners.select("person_id")
-    best = best_alert(eligible_alerts(touching(events, ["person_id"], asked), tuple(event_types))).select(
+    if cut_registry:
+        # Only the persons some request resolved to can give an alert.
+        events = touching(events, ["person_id"], owners.select("person_id"))
+    best = best_alert(eligible_alerts(events, tuple(event_types))).select(
         F.col("person_id").alias("_person"), F.col("event_type").alias("_type"),
         F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
         F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
@@ -260,6 +270,7 @@ def answer_from_index(
     index: DataFrame,
     event_type: str = VIOLENCE,
     max_ids: int = 10,
+    cut_registry: bool = False,
 ) -> DataFrame:
     """The answers of ``answer_requests``, read from an identifier alert index.
 
@@ -267,6 +278,8 @@ def answer_from_index(
     identifier already carries its person's best alert, so a request needs
     one join and one aggregation.  A request resolved to one person takes
     that person's alert, the same on every matching index row.
+    ``cut_registry`` cuts the index to the batch's pairs first, as in
+    ``answer_requests``.
     """
     alert = F.struct(
         F.col("related"), F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
@@ -274,9 +287,9 @@ def answer_from_index(
     )
     pairs = _request_pairs(parsed, (event_type,), max_ids)
     pair = ["id_type", "id_value"]
-    entries = touching(index, pair, pairs.filter(F.col("id_value").isNotNull())).select(
-        "id_type", "id_value", "person_id", alert.alias("_alert")
-    )
+    if cut_registry:
+        index = touching(index, pair, pairs.filter(F.col("id_value").isNotNull()))
+    entries = index.select("id_type", "id_value", "person_id", alert.alias("_alert"))
     matched = pairs.join(entries, pair, "left")
     per_request = matched.groupBy("request_id").agg(
         *_request_fields(), F.max("_alert").alias("_alert")

@@ -35,9 +35,14 @@ def start_lookup(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         current = registry()
-        parsed = parse_lookup_rows(batch.filter(verdict(policy)["passed"]))
-        answers = answer_requests(parsed, current.identifiers, current.events, event_types)
-        answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        # A micro-batch is small next to the registry: parse it once, keep it,
+        # and cut the registry to the batch's pairs and persons.
+        parsed = parse_lookup_rows(batch.filter(verdict(policy)["passed"])).persist()
+        try:
+            answers = answer_requests(parsed, current.identifiers, current.events, event_types, cut_registry=True)
+            answers.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
 
     writer = distinct.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
