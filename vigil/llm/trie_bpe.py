@@ -201,9 +201,10 @@ def _map_texts(documents: DataFrame, tokenizer_file: str, row, fields: list[tupl
                 at += len(run)
                 columns = [column for n, column in enumerate(part.columns) if n != text_at]
                 columns += [pa.array(values, kind) for values, (_, _, kind) in zip(zip(*found), fields, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*rest.columns, *(name for name, _, _ in fields)])
+                yield pa.RecordBatch.from_arrays(columns, names=columns_out)
 
     rest = rows.drop("text")
+    columns_out = [*rest.columns, *(name for name, _, _ in fields)]
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
     return rows.mapInArrow(encode, ", ".join([*columns, *(f"{name} {kind}" for name, kind, _ in fields)]))
 
