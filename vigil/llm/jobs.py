@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from vigil.llm.contamination import judge_documents
 from vigil.llm.exact_copies import mark_exact_copies
+from vigil.llm.labelled import fold
+from vigil.llm.near_copies import near_copy_classes
+from vigil.llm.quality import learn_quality, score_quality
 from vigil.llm.repeated_lines import drop_repeated_lines
 from vigil.llm.token_files import read_token_files, write_token_files
+from vigil.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from vigil.llm.trie_bpe import digest_round_trip
 from vigil.session import work_dir
 
@@ -56,3 +60,30 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), vocabulary_file(), END_ID, folder)
     return read_token_files(spark, folder)
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its class of near copies."""
+    return near_copy_classes(read_table(spark, tables_dir, "documents"))
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its quality learned from two thirds of the labels; the rest is held out."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold(3) == 1
+    model = learn_quality(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """Learn toxicity from four fifths of the labels."""
+    labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0)
+    return learn_toxicity(read_table(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its toxicity; a fifth of the labels is held out."""
+    model = toxicity_model(spark, tables_dir)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, model, keep_text=False)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+SLICE_TEXTS = 50_000
 _BASE = 0x9E3779B97F4A7C17  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -50,7 +51,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts of about ``limit`` bytes.
+    """Cut a string column into runs of whole texts of about ``limit`` bytes and ``SLICE_TEXTS`` texts at most.
 
     Yields ``(first row, row after the last, bytes, offsets)``.  Nulls count as
     empty; a text longer than ``limit`` forms a run of its own.
@@ -64,7 +65,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + SLICE_TEXTS, len(column))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
