@@ -25,7 +25,7 @@ from vigil.session import work_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 120
-BANDS = 24  # of 5 coordinates: a pair at 0.8 shares none of them once in 14,000 times
+BANDS, BAND_SIZE = 12, 3  # a pair at 0.8 shares no band once in 5,000 times
 PART_ROWS = 5_000
 _MARGIN = 0.12  # over three standard errors of a signature's estimate at 0.8
 _FIRST_RANK = 0.25
@@ -105,9 +105,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.unique((text.astype(np.uint64) << np.uint64(48)) | (hashes & _LOW))
             text, element = (found >> np.uint64(48)).astype(np.int64), mix(found & _LOW)
             signature = dart_signatures(text, element, np.ones(len(text)), n, COORDINATES)
-            rows = signature.reshape(n, BANDS, -1).astype(np.uint64)
+            rows = signature[:, : BANDS * BAND_SIZE].reshape(n, BANDS, BAND_SIZE).astype(np.uint64)
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS)).copy()
-            for k in range(rows.shape[2]):
+            for k in range(BAND_SIZE):
                 bands = mix(bands + rows[:, :, k])
             cuts = np.searchsorted(text, np.arange(n + 1))
             sums = np.zeros((2, len(element) + 1), np.uint64)
@@ -145,8 +145,10 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current, names, leaders = (b, p), [], np.zeros((16, COORDINATES), np.uint32)
             row = np.frombuffer(packed, np.uint32)
             alike = (leaders[: len(names)] == row).mean(axis=1) if names else np.zeros(0)
-            out += [(b, own, names[k], None, n) for k in np.flatnonzero(alike >= SIMILARITY - _MARGIN)]
-            if not (alike >= SIMILARITY).any():
+            if len(alike) and alike.max() >= SIMILARITY:
+                out.append((b, own, names[int(alike.argmax())], None, n))
+            else:
+                out += [(b, own, names[k], None, n) for k in np.flatnonzero(alike >= SIMILARITY - _MARGIN)]
                 if len(names) == len(leaders):
                     leaders = np.concatenate([leaders, np.zeros_like(leaders)])
                 leaders[len(names)] = row
