@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from vigil.llm.contamination import judge_documents
 from vigil.llm.exact_copies import mark_exact_copies
 from vigil.llm.labelled import fold
+from vigil.llm.main_text import extract_main_text
 from vigil.llm.near_copies import near_copy_classes
+from vigil.llm.personal_data import find_personal_data, summarise_spans
 from vigil.llm.quality import learn_quality, score_quality
 from vigil.llm.repeated_lines import drop_repeated_lines
 from vigil.llm.token_files import read_token_files, write_token_files
@@ -87,3 +89,14 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(documents, model, keep_text=False)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the places of personal data in it."""
+    return summarise_spans(find_personal_data(read_table(spark, tables_dir, "documents")))
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each web page, its main text."""
+    texts = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 
 
 def fold(folds: int) -> Column:
