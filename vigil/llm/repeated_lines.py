@@ -31,8 +31,8 @@ def _digest(line: Column) -> Column:
 
     The key is the line without ASCII white space at its ends, A-Z lower-cased.
     """
-    key = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
-    return F.when(F.char_length(key) >= MIN_POINTS, F.md5(key))
+    stripped = F.btrim(line, F.lit(WHITE_SPACE))
+    return F.when(F.char_length(stripped) >= MIN_POINTS, F.md5(F.translate(stripped, UPPER, LOWER)))
 
 
 def _line_digests(documents: DataFrame) -> DataFrame:
@@ -64,10 +64,16 @@ class LineRuns:
             F.sum("n_documents").alias("n_documents"), F.max("last_doc").alias("last_doc")
         )
 
-    def add(self, documents: DataFrame) -> None:
-        """Add a batch as a run of its own.  A document may not be in two batches."""
+    def add(self, documents: DataFrame) -> DataFrame:
+        """Add a batch as a run of its own and return its long lines.
+
+        A document may not be in two batches.
+        """
+        path = f"{self.folder}/lines-{self.written}"
         # Rows that repeat an id count as one document.
         lines = _line_digests(documents).distinct()
+        lines.write.parquet(path)
+        lines = self.spark.read.schema(lines.schema).parquet(path)
         run = lines.groupBy("line").agg(F.count("*").alias("n_documents"), F.max("doc_id").alias("last_doc"))
         self.levels[0].append(self._write(run))
         for level, runs in enumerate(self.levels):
@@ -77,15 +83,15 @@ class LineRuns:
                 self.levels.append([])
             self.levels[level + 1].append(self._write(self._merge(runs)))
             runs.clear()
+        return lines
 
-    def surviving(self, documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """The long lines of a batch that no later document repeats often enough."""
+    def surviving(self, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+        """Those of the long lines of a batch that no later document repeats often enough."""
         runs = [run for level in self.levels for run in level]
         merged = runs[0] if len(runs) == 1 else self._merge(runs)
         frequent = merged.where(F.col("n_documents") >= min_documents).alias("run")
-        lines = _line_digests(documents).alias("own")
         repeated = F.expr("own.line = run.line and coalesce(own.doc_id < run.last_doc, run.last_doc is not null)")
-        return lines.join(frequent, repeated, "left_anti")
+        return lines.alias("own").join(frequent, repeated, "left_anti")
 
 
 def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -101,9 +107,9 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
     """
     own = documents.select("doc_id", "text")
     store = LineRuns(documents.sparkSession)
-    for batch in range(batches):
-        store.add(own.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    kept = store.surviving(own).groupBy("doc_id").agg(F.collect_set("line").alias("kept_lines"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    long_lines = [store.add(own.where(part == batch)) for batch in range(batches)]
+    kept = store.surviving(reduce(DataFrame.union, long_lines)).groupBy("doc_id").agg(F.collect_set("line").alias("kept_lines"))
     kept = kept.withColumnRenamed("doc_id", "holder")
     joined = own.join(kept, F.expr("doc_id <=> holder"), "left").select(
         "doc_id", _lines(F.col("text")).alias("lines"), "kept_lines"
