@@ -29,7 +29,7 @@ def row(person, cpf, date="2025-01-01"):
 
 
 @pytest.mark.parametrize("mode, statuses, persons", [
-    ("stop", ["loaded", "failed", "not_loaded"], [1]),
+    ("stop", ["loaded", "failed"], [1]),
     ("quarantine", ["loaded", "quarantined", "loaded"], [1, 3]),
 ])
 def test_bad_middle_file(spark, tmp_path, mode, statuses, persons):
@@ -51,3 +51,37 @@ def test_bad_middle_file(spark, tmp_path, mode, statuses, persons):
         assert [(r["file_name"], r["id_value"], r["reject_reason"]) for r in kept] == [
             ("b.parquet", "223", "event_date")
         ]
+
+
+def events(spark, root):
+    return sorted((r.person_id, r.source_record_id or "") for r in read_loads(spark, root + "/registry").events.collect())
+
+
+def test_a_repaired_file_and_its_successors_load_after_a_restart(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    write_file(landing, "a.parquet", [row(1, "111")], 1_700_000_000)
+    write_file(landing, "b.parquet", [row(2, "222", date="not a date")], 1_700_000_100)
+    write_file(landing, "c.parquet", [row(3, "333")], 1_700_000_200)
+    stream_load(spark, str(landing), empty_registry(spark), root, T0)
+    assert [person for person, _ in events(spark, root)] == [1]
+    write_file(landing, "b.parquet", [row(2, "222")], 1_700_000_100)
+    stream_load(spark, str(landing), empty_registry(spark), root, T0)
+    assert [person for person, _ in events(spark, root)] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("ledger_written", [True, False])
+def test_a_replayed_file_keeps_its_events(spark, tmp_path, ledger_written):
+    """The stop is acted out by taking back the commit of the batch, and its ledger entry if need be."""
+    landing, root = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    sourced = row(1, "111")[:6] + ("sinan_viol", "0000123", True)
+    write_file(landing, "a.parquet", [sourced, row(2, "222")], 1_700_000_000)
+    stream_load(spark, str(landing), empty_registry(spark), str(root), T0)
+    before = events(spark, str(root))
+    assert len(before) == 2
+    taken_back = [root / "_checkpoint" / "commits"] + ([] if ledger_written else [root / "ledger"])
+    for path in (p for folder in taken_back for p in folder.iterdir()):
+        path.unlink()
+    stream_load(spark, str(landing), empty_registry(spark), str(root), T0)
+    assert events(spark, str(root)) == before

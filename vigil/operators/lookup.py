@@ -56,8 +56,13 @@ def parse_body(body: Column, digit_types=DIGIT_ID_TYPES) -> tuple[Column, Column
             F.lit(False),
         ),
     )
+    # The parser ignores what follows a document.  Only white space can follow
+    # one that is whole both inside an array and inside an object.
+    in_array = F.try_parse_json(F.when(utf8_ok, F.concat(F.lit("["), raw, F.lit("]"))))
+    in_object = F.try_parse_json(F.when(utf8_ok, F.concat(F.lit('{"a":'), raw, F.lit("}"))))
+    whole = in_array.isNotNull() & in_object.isNotNull()
     parsed = F.coalesce(
-        utf8_ok & F.schema_of_variant(doc).startswith("OBJECT<") & items.isNotNull() & items_ok,
+        whole & F.schema_of_variant(doc).startswith("OBJECT<") & items.isNotNull() & items_ok,
         F.lit(False),
     )
 

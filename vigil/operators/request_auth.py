@@ -40,7 +40,7 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 def ts_seconds(header: Column) -> Column:
     """Header as an integer; values >= 10^12 are milliseconds, floored to seconds."""
     value = strict_long(header)
-    return F.when(value >= MILLIS_FROM, F.floor(value / 1000).cast("bigint")).otherwise(value)
+    return F.when(value >= MILLIS_FROM, F.floor(value.cast("decimal(20,0)") / 1000).cast("bigint")).otherwise(value)
 
 
 def flag_stale_requests(log: DataFrame, tolerance_seconds: int = 300) -> DataFrame:

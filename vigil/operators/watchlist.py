@@ -11,8 +11,8 @@ from vigil.sources.registry import Registry
 
 
 def person_key(id_text: Column) -> Column:
-    """The sheet's person id as a 64-bit integer; blank is NULL, junk fails."""
-    return must_long(F.when(F.trim(id_text) != "", id_text), "watchlist person id")
+    """The sheet's person id as a 64-bit integer; empty is NULL, junk fails."""
+    return must_long(F.when(id_text != "", id_text), "watchlist person id")
 
 
 def match_watchlist(watchlist: DataFrame, registry: Registry) -> DataFrame:

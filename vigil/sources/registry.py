@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,20 +68,23 @@ def empty_registry(spark: SparkSession) -> Registry:
     )
 
 
-def _read_part(spark: SparkSession, root: str, part: str, columns) -> DataFrame | None:
+def _read_part(
+    spark: SparkSession, root: str, part: str, columns, without: str | None = None
+) -> DataFrame | None:
     try:
-        return spark.read.schema(DELTA_SCHEMAS[part]).parquet(f"{root.rstrip('/')}/{part}").select(*columns)
+        rows = spark.read.schema(DELTA_SCHEMAS[part]).parquet(f"{root.rstrip('/')}/{part}")
+        return (rows.filter(F.col("load_id") != without) if without else rows).select(*columns)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def read_loads(spark: SparkSession, root: str) -> Registry:
-    """Every load appended under ``root``; an absent root is an empty registry."""
+def read_loads(spark: SparkSession, root: str, without: str | None = None) -> Registry:
+    """Every load appended under ``root``, but for the load id ``without``; an absent root is an empty registry."""
     empty = empty_registry(spark)
-    identifiers = _read_part(spark, root, "identifiers", IDENTIFIER_COLUMNS)
-    events = _read_part(spark, root, "events", EVENT_COLUMNS)
+    identifiers = _read_part(spark, root, "identifiers", IDENTIFIER_COLUMNS, without)
+    events = _read_part(spark, root, "events", EVENT_COLUMNS, without)
     return Registry(
         identifiers=identifiers if identifiers is not None else empty.identifiers,
         events=events if events is not None else empty.events,
@@ -122,13 +126,8 @@ def write_registry(
     try:
         _validate_deltas(identifiers, events)
         for part, df in (("persons", persons), ("identifiers", identifiers), ("events", events)):
-            (
-                df.withColumn("load_id", F.lit(load_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load_id")
-                .parquet(f"{root.rstrip('/')}/{part}")
-            )
+            # The load's own folder is overwritten, so an empty delta replaces old rows too.
+            df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{part}/load_id={quote(load_id)}")
     finally:
         identifiers.unpersist()
         events.unpersist()

@@ -8,11 +8,12 @@ from vigil.schemas import TABLE_SCHEMAS
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of ``name`` as a stream: files ``name.parquet`` or ``name/*.parquet`` under ``folder``.
+    """Rows of the table ``folder/name.parquet``, one file or a folder of part files, as a stream.
 
-    New files landing under the folder are picked up in arrival order.
+    New part files are picked up in arrival order.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # The pattern matches the table's own name only; Spark lists a single file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
