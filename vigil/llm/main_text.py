@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.session import work_dir
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -179,7 +181,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages without a url count as one host; null or empty pages have empty text.
     Other columns are ignored.
+
+    The templates are written first.  As a table of known size they are sent to
+    all tasks while small, and joined by host beyond that, where Spark can split
+    a host that holds most pages.
     """
+    spark = pages.sparkSession
+    templates = deduce_templates(pages)
+    path = f"{work_dir(spark, 'main-text')}/templates"
+    templates.write.parquet(path)
+    templates = spark.read.schema(templates.schema).parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,5 +203,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.element_at(
         F.split(F.element_at(F.split(F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://", ""), "/"), 1), "@"), -1
     )
-    rows = pages.select("page_id", "url", "html", host.alias("host")).join(deduce_templates(pages), "host", "left")
+    rows = pages.select("page_id", "url", "html", host.alias("host")).join(templates, "host", "left")
     return rows.select("page_id", "url", "html", "slot").mapInArrow(extract, "page_id bigint, url string, text string")
