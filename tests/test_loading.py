@@ -178,3 +178,15 @@ def test_schema_report_fails_its_file(spark):
     kept = load_results(df, empty_registry(spark), T0, "quarantine", schema_report=report)
     assert sorted(x["person_id"] for x in kept.identifiers.collect()) == [1, 3]
     assert [(x["file_name"], x["reject_reason"]) for x in kept.quarantine.collect()] == [("f2", "schema")]
+
+
+def test_failure_is_reported_for_a_file_without_rows(spark):
+    """A file lacking a column stops the load even if no row of it exists."""
+    files = spark.createDataFrame([(1, "f1"), (2, "empty"), (3, "f3")], "batch_seq int, file_name string")
+    rows = spark.createDataFrame([r("f1", 1), r("f3", 3)], SCHEMA).join(files, "file_name")
+    checked = spark.createDataFrame([("f1", [], True), ("empty", ["gera_alerta"], False), ("f3", [], True)],
+                                    "file_name string, missing array<string>, ok boolean")
+    out = load_results(rows, empty_registry(spark), T0, schema_report=checked, files=files)
+    assert [tuple(x) for x in out.failure_report().collect()] == [(2, "empty", "missing columns: gera_alerta")]
+    assert [x["person_id"] for x in out.persons.collect()] == [1]
+    out.release()

@@ -1,97 +1,103 @@
-"""The API's authentication rules as table rows, with the usual test policy."""
+"""Request authentication, rule by rule, on requests made up for these tests."""
 
 import datetime as dt
 import hashlib
 import hmac
+from dataclasses import replace
+
+import pytest
 
 from vigil.operators.request_auth import AuthPolicy, audit_request_auth, flag_stale_requests, sign_requests
 
-# Keys and secret made up for these tests.
-POLICY = AuthPolicy(api_keys=("test-api-key",), secret="test-secret", tolerance_seconds=120,
-                    check_origin=False, require_hmac=True)
-NOW = 1736860800
-BODY = b'{"ok":true}'
-SCHEMA = ("request_id bigint, received_at timestamp, method string, path string, query string, body binary, "
-          "origin string, api_key string, timestamp_header string, signature string")
-
-
-def sign(ts, method="POST", path="/api/v1/echo", query="", body=BODY, secret="test-secret"):
-    message = "\n".join([str(ts), method, path, query, hashlib.sha256(body).hexdigest()])
-    return hmac.new(secret.encode(), message.encode(), hashlib.sha256).hexdigest()
-
-
-def row(i, method="POST", path="/api/v1/echo", query="", key="test-api-key", ts=str(NOW), sig="auto",
-        body=BODY, origin=None, received=NOW):
-    if sig == "auto":
-        sig = sign(int(ts) // 1000 if ts and int(ts) >= 10**12 else ts, method, path, query, body) if ts else None
-    at = dt.datetime.fromtimestamp(received, dt.timezone.utc).replace(tzinfo=None)
-    return (i, at, method, path, query, body, origin, key, ts, sig)
-
-
-def verdicts(spark, rows, policy=POLICY):
-    df = spark.createDataFrame(rows, SCHEMA)
-    return {r["request_id"]: (r["passed"], r["http_status"], r["detail"])
-            for r in audit_request_auth(df, policy).collect()}
-
-
-def test_check_vectors(spark):
-    df = spark.createDataFrame([row(1, sig=None), row(2, query="foo=bar", sig=None)], SCHEMA)
-    got = {r["request_id"]: r for r in sign_requests(df, "test-secret").collect()}
-    assert got[1]["body_sha256"] == "4062edaf750fb8074e7e83e0c9028c94e32468a8b6f1614774328ef045150f93"
-    assert got[1]["expected_signature"] == "a464b36d9e4408dea089f8d2109435ea4329e0790e506491b989de67ab9ae54c"
-    assert got[2]["expected_signature"] == "3ea53325c44fcbbc5a2dc6e160a2891106f9671bf3411c97846d29c2ed9325ea"
-
-
-def test_seconds_and_milliseconds(spark):
-    df = spark.createDataFrame([row(1, ts="1736860800"), row(2, ts="1736860800000"), row(3, ts=" +17 ", sig=None),
-                                row(4, ts="1.5", sig=None), row(5, ts="", sig=None)], SCHEMA)
-    got = {r["request_id"]: r["ts_seconds"] for r in flag_stale_requests(df, 120).collect()}
-    assert got == {1: NOW, 2: NOW, 3: 17, 4: None, 5: None}
-
-
-def test_gap_of_exactly_the_tolerance_is_fresh(spark):
-    df = spark.createDataFrame([row(1, ts=str(NOW - 300)), row(2, ts=str(NOW + 301))], SCHEMA)
-    got = {r["request_id"]: r["stale"] for r in flag_stale_requests(df, 300).collect()}
-    assert got == {1: False, 2: True}
-
-
-def test_reference_cases(spark):
-    rows = [
-        row(1, method="GET", path="/health", key=None, ts=None, sig=None, body=b""),
-        row(2, key=None, ts=None, sig=None),
-        row(3, ts=None, sig=None),
-        row(4, ts=str(NOW - 130), received=NOW),
-        row(5, sig="0" * 64),
-        row(6),
-        row(7, query="foo=bar"),
-        row(8, ts="1736860800000"),
-        row(9, method="GET", path="/healthz", key=None, ts=None, sig=None, body=b""),
-        row(10, method="OPTIONS", key=None, ts=None, sig=None),
-        row(11, sig=sign(NOW).upper()),
-    ]
-    got = verdicts(spark, rows)
-    assert got[1] == (True, None, None)
-    assert got[2] == (False, 401, "Unauthorized")
-    assert got[3] == (False, 401, "Missing/invalid X-Timestamp")
-    assert got[4] == (False, 401, "Stale request")
-    assert got[5] == (False, 401, "Invalid signature")
-    assert got[6] == (True, None, None)
-    assert got[7] == (True, None, None)
-    assert got[8] == (True, None, None)
-    assert got[9] == (False, 401, "Unauthorized")
-    assert got[10] == (True, None, None)
-    assert got[11] == (False, 401, "Invalid signature")
-
-
-def test_hmac_disabled_and_origins(spark):
-    no_hmac = AuthPolicy(api_keys=("test-api-key",), secret="test-secret", require_hmac=False, check_origin=False)
-    assert verdicts(spark, [row(1, ts=None, sig=None)], no_hmac)[1] == (True, None, None)
-    origins = AuthPolicy(api_keys=("test-api-key",), secret="test-secret", tolerance_seconds=120,
-                         check_origin=True, allowed_origins=("https://ok.example",))
-    got = verdicts(spark, [row(1, origin="https://evil.example"), row(2, origin="https://ok.example"),
-                           row(3, origin="")], origins)
-    assert got == {1: (False, 403, "Origin not allowed"), 2: (True, None, None), 3: (True, None, None)}
+# Keys, secret and origins are made up for these tests.
+POLICY = AuthPolicy(api_keys=("larch-40", "alder-77"), secret="made-up pepper", tolerance_seconds=45,
+                    check_origin=True, allowed_origins=("https://clinic.example",), require_hmac=True)
+ARRIVED = 1_790_000_000
+COLUMNS = {"request_id": "bigint", "received_at": "timestamp", "method": "string", "path": "string", "query": "string",
+           "body": "binary", "origin": "string", "api_key": "string", "timestamp_header": "string", "signature": "string"}
+
+
+def request(**changes):
+    """A request that passes every rule, but for the changes; it is signed after them unless they sign it."""
+    row = {"request_id": 1, "received_at": dt.datetime.fromtimestamp(ARRIVED, dt.timezone.utc), "method": "PUT",
+           "path": "/v3/persons", "query": "page=2&size=9", "body": b"[4, 8]", "origin": "https://clinic.example",
+           "api_key": "alder-77", "timestamp_header": str(ARRIVED - 7)} | changes
+    if "signature" not in row:
+        lines = [row["timestamp_header"] or "", row["method"], row["path"], row["query"] or "",
+                 hashlib.sha256(row["body"]).hexdigest()]
+        row["signature"] = hmac.new(POLICY.secret.encode(), "\n".join(lines).encode(), hashlib.sha256).hexdigest()
+    return row
+
+
+def table(spark, requests):
+    rows = [tuple(r[c] for c in COLUMNS) for r in requests]
+    return spark.createDataFrame(rows, ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items()))
+
+
+PASSED = (True, None, None)
+RULES = [
+    ("all in order", {}, PASSED),
+    ("no query", {"query": None}, PASSED),
+    ("the other key", {"api_key": "larch-40"}, PASSED),
+    ("no origin sent", {"origin": None}, PASSED),
+    ("preflight", {"method": "OPTIONS", "origin": "https://else.example", "api_key": None}, PASSED),
+    ("below an open path", {"path": "/docs/oauth", "api_key": None}, PASSED),
+    ("only begins like an open path", {"path": "/docsearch", "api_key": None}, (False, 401, "Unauthorized")),
+    ("foreign origin before wrong key", {"origin": "https://else.example", "api_key": "x"}, (False, 403, "Origin not allowed")),
+    ("wrong key before bad time", {"api_key": "larch-4", "timestamp_header": "soon"}, (False, 401, "Unauthorized")),
+    ("time in words", {"timestamp_header": "soon"}, (False, 401, "Missing/invalid X-Timestamp")),
+    ("a second too old", {"timestamp_header": str(ARRIVED - 46)}, (False, 401, "Stale request")),
+    ("time of thirty digits", {"timestamp_header": "7" * 30}, (False, 401, "Stale request")),
+    ("unsigned", {"signature": ""}, (False, 401, "Missing signature/secret")),
+    ("signed for another body", {"signature": request(body=b"[4, 9]")["signature"]}, (False, 401, "Invalid signature")),
+]
+
+
+def test_first_rule_that_applies_decides(spark):
+    log = table(spark, [request(request_id=n, **changes) for n, (_, changes, _) in enumerate(RULES)])
+    got = {r["request_id"]: (r["passed"], r["http_status"], r["detail"]) for r in audit_request_auth(log, POLICY).collect()}
+    assert {RULES[n][0]: verdict for n, verdict in got.items()} == {name: verdict for name, _, verdict in RULES}
+
+
+def test_signatures_can_be_switched_off(spark):
+    log = table(spark, [request(timestamp_header=None, signature=None)])
+    assert audit_request_auth(log, replace(POLICY, require_hmac=False)).first()["passed"]
+
+
+@pytest.mark.parametrize("header, seconds", [
+    ("\t-12 ", -12),
+    ("+0000000000000000000009", 9),
+    ("999999999999", 999999999999),
+    ("1000000000999", 1000000000),
+    ("9007199254740999", 9007199254740),
+    ("12345678901234567890123", None),
+    ("1e9", None),
+    ("", None),
+    (None, None),
+])
+def test_header_as_seconds(spark, header, seconds):
+    row = flag_stale_requests(table(spark, [request(timestamp_header=header, signature="")]), 45).first()
+    if header and len(header) == 23 and header.isdigit():  # more seconds than 64 bits hold
+        assert row["ts_seconds"] == 2**63 - 1 and row["stale"]
+    else:
+        assert row["ts_seconds"] == seconds
+
+
+def test_extreme_headers_are_stale(spark):
+    log = table(spark, [request(request_id=n, timestamp_header=h, signature="") for n, h in enumerate(["-" + "9" * 18, "-" + "9" * 50, "9" * 50])])
+    assert all(r["stale"] for r in flag_stale_requests(log, 45).collect())
+
+
+def test_gap_equal_to_the_tolerance_is_fresh(spark):
+    log = table(spark, [request(request_id=gap, timestamp_header=str(ARRIVED + gap)) for gap in (-46, -45, 45, 46)])
+    assert {r["request_id"]: r["stale"] for r in flag_stale_requests(log, 45).collect()} == {-46: True, -45: False, 45: False, 46: True}
+
+
+def test_expected_signature_is_that_of_the_standard_library(spark):
+    got = sign_requests(table(spark, [request()]), POLICY.secret).first()
+    assert got["body_sha256"] == hashlib.sha256(b"[4, 8]").hexdigest()
+    assert got["expected_signature"] == request()["signature"] and got["matches"]
 
 
 def test_repeated_delivery_gives_one_verdict(spark):
-    assert len(verdicts(spark, [row(1), row(1), row(2)])) == 2
+    assert audit_request_auth(table(spark, [request(), request(), request(request_id=2)]), POLICY).count() == 2

@@ -56,10 +56,10 @@ def ascii_trim_or_null(col: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def strict_long(text: Column) -> Column:
-    """A base-10 integer with optional sign and surrounding white space, else NULL."""
+def integer_text(text: Column) -> Column:
+    """A base-10 integer of any length without white space, plus sign and leading zeros, else NULL."""
     stripped = strip_unicode(text)
-    return F.when(stripped.rlike(r"^[+-]?[0-9]+$"), stripped.try_cast("bigint"))
+    return F.when(stripped.rlike(r"^[+-]?[0-9]+$"), F.regexp_replace(stripped, r"^\+?(-?)0*(?=[0-9])", "$1"))
 
 
 def iso_date(text: Column) -> Column:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.operators import export as ex
 from vigil.operators import lookup, metrics, registry_ops, request_auth, staging, watchlist
 from vigil.operators.export import CanaryRow, ExportParams
-from vigil.operators.loading import identifier_conflicts
+from vigil.operators.loading import conflict_sample, identifier_conflicts
 from vigil.plans.canary import canary_roundtrip
-from vigil.plans.export import export_to_file
+from vigil.plans.export import export_to_file, shared_cohort
 from vigil.plans.load import load_results
 from vigil.plans.lookup import lookup_batch, lookup_from_index
-from vigil.plans.reports import positivity_report, refreshed_counters
+from vigil.plans.reports import CounterStore, merge_once, positivity_report, refreshed_counters
 from vigil.schemas import CLASSIFIER, PRIMARY_CARE_SYSTEM, SEMANTIC
 from vigil.session import work_dir
 from vigil.sources.registry import DELTA_SCHEMAS, Registry, read_load_persons, read_loads, write_registry
@@ -133,10 +133,10 @@ def union_identifiers_job(spark, tables_dir):
 
 def assemble_results_job(spark, tables_dir):
     """Latest evidence paired with identifiers, for facility visitors."""
-    link, cohort, evidence = _evidence(spark, tables_dir)
-    ids = ex.union_identifiers(ex.extract_cpf(cohort, link.source_records), ex.coalesce_cns(cohort, link.source_records))
-    visitors = ex.facility_visitors(cohort, link.facilities, EXPORT_PARAMS.facility_codes)
-    return ex.assemble_results(ex.latest_evidence(evidence), ids, visitors, EXPORT_PARAMS.gate)
+    path = work_dir(spark, "assembled") + "/results"
+    with shared_cohort(read_linkage(spark, tables_dir), EXPORT_PARAMS) as (link, cohort):
+        ex.assemble_alerts(link, EXPORT_PARAMS, cohort).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def export_alerts_job(spark, tables_dir):
@@ -239,6 +239,7 @@ def load_summary_job(spark, tables_dir):
 
 
 def _write_load(spark, tables_dir, mode):
+    """Write a load's deltas and, beside them, its failure, conflicts, a sample of these, and the summary returned."""
     registry = _registry(spark, tables_dir)
     outcome = load_results(_rows(spark, tables_dir), registry, LOAD_TIME, mode)
     root = work_dir(spark, f"load-{mode}")
@@ -250,9 +251,13 @@ def _write_load(spark, tables_dir, mode):
         outcome.quarantine.write.parquet(f"{root}/quarantine")
     if outcome.failure_conflicts is not None:
         outcome.failure_conflicts.write.parquet(f"{root}/failure_conflicts")
+    outcome.failure_report().write.parquet(f"{root}/failure")
     # Conflicts against the identifiers as written, not a recomputed delta.
     identifier_conflicts(outcome.loaded_rows, registry, identifiers).write.parquet(f"{root}/conflicts")
-    return outcome.summary(persons, identifiers, events)
+    conflict_sample(spark.read.parquet(f"{root}/conflicts")).write.parquet(f"{root}/conflict_sample")
+    outcome.summary(persons, identifiers, events).write.parquet(f"{root}/summary")
+    outcome.release()
+    return spark.read.parquet(f"{root}/summary")
 
 
 def load_results_job(spark, tables_dir):
@@ -414,10 +419,10 @@ def upgrade_legacy_metrics_job(spark, tables_dir):
 
 def merge_daily_metrics_job(spark, tables_dir):
     """Stored counters with the answered log's counts added, written and read back."""
-    merged = refreshed_counters(_stored_metrics(spark, tables_dir), _answers(spark, tables_dir), MERGE_TIME)
-    path = work_dir(spark, "counters") + "/daily_metrics"
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = CounterStore.starting_from(metrics.upgrade_legacy_metrics(_stored_metrics(spark, tables_dir)))
+    delta = metrics.lookup_daily_metrics(_answers(spark, tables_dir))
+    merged = merge_once(stored, delta, f"log until {MERGE_TIME:%Y-%m-%d}", MERGE_TIME)
+    return merged.write(work_dir(spark, "counters")).counters
 
 
 def positivity_overall_job(spark, tables_dir):

@@ -176,8 +176,9 @@ def coalesce_cns(cohort: DataFrame, source_records: DataFrame) -> DataFrame:
 
 
 def union_identifiers(cpf: DataFrame, cns: DataFrame) -> DataFrame:
+    """Both kinds in one relation; each is distinct already, and no row is of both."""
     cols = ("person_id", "id_type", "id_value")
-    return cpf.select(*cols).unionByName(cns.select(*cols)).distinct()
+    return cpf.select(*cols).unionByName(cns.select(*cols))
 
 
 ASSEMBLED_COLUMNS = (
@@ -190,20 +191,34 @@ def assemble_results(latest: DataFrame, identifiers: DataFrame, visitors: DataFr
     """Each latest evidence row with each identifier of the same person.
 
     ``gate='filter'`` keeps facility visitors only (flag true); ``'flag'``
-    keeps everyone and flags whether the person is a visitor.
+    keeps everyone and flags whether the person is a visitor.  Evidence is unique
+    per person and method and identifiers are distinct, so the pairs are too.
     """
-    paired = latest.join(identifiers, "person_id")
     if gate == "filter":
-        gated = paired.join(visitors.select("person_id"), "person_id", "left_semi").withColumn(
+        gated = latest.join(visitors.select("person_id"), "person_id", "left_semi").withColumn(
             "raises_alert", F.lit(True)
         )
     elif gate == "flag":
-        gated = paired.join(
+        gated = latest.join(
             visitors.select("person_id", F.lit(True).alias("_visitor")), "person_id", "left"
         ).withColumn("raises_alert", F.coalesce(F.col("_visitor"), F.lit(False)))
     else:
         raise ValueError(f"unknown gate {gate!r}")
-    return gated.select(*ASSEMBLED_COLUMNS).distinct()
+    return gated.join(identifiers, "person_id").select(*ASSEMBLED_COLUMNS)
+
+
+def assemble_alerts(linkage: Linkage, params: ExportParams, cohort: DataFrame) -> DataFrame:
+    """The export's rows for a cohort: all evidence, identifiers and visitors brought together."""
+    evidence = union_evidence(
+        notification_evidence(cohort, linkage.source_records),
+        semantic_evidence(cohort, linkage.source_records, linkage.record_labels, linkage.label_kinds),
+        classifier_evidence(cohort, linkage.record_labels, linkage.label_kinds),
+    )
+    identifiers = union_identifiers(
+        extract_cpf(cohort, linkage.source_records), coalesce_cns(cohort, linkage.source_records)
+    )
+    visitors = facility_visitors(cohort, linkage.facilities, params.facility_codes)
+    return assemble_results(latest_evidence(evidence), identifiers, visitors, params.gate)
 
 
 @dataclass(frozen=True)
@@ -260,16 +275,7 @@ def export_alerts(linkage: Linkage, params: ExportParams = ExportParams(),
     """
     if cohort is None:
         cohort = select_cohort(linkage.records, linkage.people, params.cohort)
-    evidence = union_evidence(
-        notification_evidence(cohort, linkage.source_records),
-        semantic_evidence(cohort, linkage.source_records, linkage.record_labels, linkage.label_kinds),
-        classifier_evidence(cohort, linkage.record_labels, linkage.label_kinds),
-    )
-    identifiers = union_identifiers(
-        extract_cpf(cohort, linkage.source_records), coalesce_cns(cohort, linkage.source_records)
-    )
-    visitors = facility_visitors(cohort, linkage.facilities, params.facility_codes)
-    results = assemble_results(latest_evidence(evidence), identifiers, visitors, params.gate)
+    results = assemble_alerts(linkage, params, cohort)
     if canaries:
         results = append_canary_rows(results, canaries, as_of or date.today())
     return to_interchange(results)

@@ -321,7 +321,7 @@ def shape_responses(answers: DataFrame) -> DataFrame:
     conflict = F.to_json(
         F.struct(F.struct(
             F.lit("IDENTIFICADORES_CONFLITANTES").alias("code"),
-            F.lit("Identificadores correspondem a mais de um indivíduo.").alias("message"),
+            F.lit("Identificadores informados correspondem a mais de um indivíduo.").alias("message"),
         ).alias("detail"))
     )
     invalid = F.to_json(F.struct(F.array(F.struct(

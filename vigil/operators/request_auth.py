@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.crypto import hmac_sha256_hex, sha256_hex
-from vigil.functions.text import strict_long
+from vigil.functions.text import integer_text
 
 # Paths that need no credentials: each one and anything below it.
 EXEMPT_PATHS = ("/health", "/docs", "/openapi.json", "/redoc")
-MILLIS_FROM = 10**12
+MILLIS_DIGITS = 13
+LAST_SECOND = 2**63 - 1
+FIRST_SECOND = -9 * 10**18  # leaves room to take the gap to any present time
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,15 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 
 def ts_seconds(header: Column) -> Column:
-    """Header as an integer; values >= 10^12 are milliseconds, floored to seconds."""
-    value = strict_long(header)
-    return F.when(value >= MILLIS_FROM, F.floor(value.cast("decimal(20,0)") / 1000).cast("bigint")).otherwise(value)
+    """Header as an integer; values >= 10^12 are milliseconds, floored to seconds.
+
+    Seconds that 64 bits cannot hold become the first or last second, which is
+    as stale as they are.
+    """
+    value = integer_text(header)
+    seconds = F.regexp_replace(value, f"^([0-9]{{{MILLIS_DIGITS - 3},}})[0-9]{{3}}$", "$1")
+    beyond = F.when(seconds.startswith("-"), F.lit(FIRST_SECOND)).otherwise(F.lit(LAST_SECOND))
+    return F.when(value.isNotNull(), F.greatest(F.coalesce(seconds.try_cast("bigint"), beyond), F.lit(FIRST_SECOND)))
 
 
 def flag_stale_requests(log: DataFrame, tolerance_seconds: int = 300) -> DataFrame:

@@ -80,6 +80,12 @@ class LoadOutcome:
         """Drop the cached staged rows once everything of this load is written."""
         self.staged.unpersist()
 
+    def failure_report(self) -> DataFrame:
+        """The file that stopped the load and why; no row if none did."""
+        f = self.failure
+        rows = [(f.batch_seq, f.file_name, f.reason)] if f else []
+        return self.files.sparkSession.createDataFrame(rows, "batch_seq int, file_name string, reason string")
+
     def raise_for_failure(self) -> None:
         if self.failure is not None:
             f = self.failure
@@ -102,15 +108,17 @@ def load_results(
     mode: str = "stop",
     schema_report: DataFrame | None = None,
     sample_size: int = 5,
+    files: DataFrame | None = None,
 ) -> LoadOutcome:
     """Plan one load of result rows (with ``file_name``, optionally ``batch_seq``).
 
     ``schema_report`` is the output of ``check_result_schema``; files it
-    marks not ok are bad like files with a rejected row.
+    marks not ok are bad like files with a rejected row.  ``files`` is the
+    output of ``list_result_files``; with it, files without rows count too.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    files = _files(rows)
+    files = _files(rows) if files is None else files.select("batch_seq", "file_name")
     seq_rows = rows if "batch_seq" in rows.columns else rows.join(bounded_broadcast(files), "file_name")
     # Staged rows feed the bad-file check and every delta: keep them once.
     staged = stage_results(seq_rows).persist(StorageLevel.MEMORY_AND_DISK)
