@@ -40,7 +40,7 @@ def odd_strings():
 def test_trie_encodes_like_the_library(tokenizer, spec):
     texts = [*odd_strings(), "a" * 5000, "ab" * 300 + " " + "é" * 400]
     vocabulary = Vocabulary(spec)
-    encoder = ChunkEncoder(vocabulary.encode_chunks, limit=2000)
+    encoder = ChunkEncoder(vocabulary.encode_words, vocabulary.added, limit=2000)
     for start in range(0, len(texts), 500):
         part = texts[start : start + 500]
         found = [np.frombuffer(x, "<u4") for x in encoder.encode(part)]

@@ -9,6 +9,7 @@ block readable without the others.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm.chunks import ChunkEncoder, text_runs
+from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
 
 BLOCK_IDS = 500_000
 _STEP = 1 << 16  # ids whose bits are spread at once; a multiple of 8, so steps end on whole bytes
@@ -58,15 +59,16 @@ def unpack_ids(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 def _encoder(spec: str) -> ChunkEncoder:
     """Kept by a Python worker from task to task."""
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    model = tokenizer.model
+    letters = {byte: letter for letter, byte in byte_letters().items()}
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(chunks), 10_000):
-            for encoding in tokenizer.encode_batch(chunks[k : k + 10_000], add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+    def encode(words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            tokens = model.tokenize(word.encode().decode("latin-1").translate(letters))
+            yield struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
-    return ChunkEncoder(encode)
+    special = {token.content: n for n, token in tokenizer.get_added_tokens_decoder().items()}
+    return ChunkEncoder(encode, special)
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:

@@ -16,33 +16,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
-from tokenizers import pre_tokenizers
 
-from vigil.llm.chunks import ChunkEncoder, text_runs
+from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
 
-#: The split pattern of byte-level vocabularies.
-_PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Beyond this character the classes depend on the Unicode version.
-_STABLE = "՗"
 _LONG = 200
 _END = -1
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in vocabulary files."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 class Vocabulary:
     """A byte-level BPE vocabulary read from the text of a ``tokenizers`` JSON file."""
 
     def __init__(self, spec: str):
         model = json.loads(spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         added = {t["content"]: t["id"] for t in model["added_tokens"]}
         ids = {t: n for t, n in model["model"]["vocab"].items() if t not in added}
@@ -53,7 +40,6 @@ class Vocabulary:
         for token, n in added.items():
             self.texts[n] = token.encode()
         self.added = added
-        self._special = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self._merges: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         self._made = [-1] * len(self.texts)
@@ -65,7 +51,12 @@ class Vocabulary:
             self._merges[pair] = rank
             self._parts[whole] = pair
             self._made[whole] = rank
-        self._longest = max(map(len, self.ids))
+        sizes: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            if len(token) > 2:
+                sizes.setdefault(token[-3:], {2, 1}).add(len(token))
+        # Of the tokens that end with these three bytes, longest first.
+        self._sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
         self._adjoin: dict[tuple[int, int], bool] = {}
         self._reached: dict[int, bool] = {}
 
@@ -97,7 +88,9 @@ class Vocabulary:
 
     def _last(self, path: bytes, depth: int, last: list[int]) -> int:
         """The last token of ``path[:depth]``, given those of all shorter prefixes."""
-        for size in range(min(depth, self._longest), 0, -1):
+        for size in self._sizes.get(path[max(0, depth - 3) : depth], (2, 1)):
+            if size > depth:
+                continue
             token = self.ids.get(path[depth - size : depth])
             if token is None or not self._reachable(token):
                 continue
@@ -118,11 +111,11 @@ class Vocabulary:
             depth -= len(self.texts[last[depth]])
         return struct.pack(f"<{len(tokens)}I", *reversed(tokens))
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each of the given distinct words."""
         out = [b""] * len(words)
         root: dict = {}
-        for n, word in enumerate(words):
+        for n, word in enumerate(map(str.encode, words)):
             if len(word) > _LONG:  # shares little, so it needs no nodes
                 last = [0] * (len(word) + 1)
                 for depth in range(1, len(word) + 1):
@@ -147,41 +140,16 @@ class Vocabulary:
                     stack.append((path + bytes((byte,)), child))
         return out
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk, which may hold several words and special tokens."""
-        split: list[list[bytes | int]] = []
-        for chunk in chunks:
-            parts = self._special.split(chunk) if self._special and "<" in chunk else [chunk]
-            found: list[bytes | int] = []
-            for part in parts:
-                if part in self.added:
-                    found.append(self.added[part])
-                elif part and max(part) <= _STABLE:
-                    found += [piece.encode() for piece in _PIECE.findall(part)]
-                elif part:
-                    spans = _level().pre_tokenize_str(part)
-                    found += [part[a:b].encode() for _, (a, b) in spans]
-            split.append(found)
-        words = list({word for found in split for word in found if isinstance(word, bytes)})
-        known = dict(zip(words, self.encode_words(words), strict=True))
-        known.update({n: struct.pack("<I", n) for n in self.added.values()})
-        return [b"".join(map(known.__getitem__, found)) for found in split]
-
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included."""
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def _level():
-    return pre_tokenizers.ByteLevel(add_prefix_space=False)
-
-
 @lru_cache(maxsize=1)
 def _encoder(spec: str) -> tuple[Vocabulary, ChunkEncoder]:
     """Kept by a Python worker from task to task."""
     vocabulary = Vocabulary(spec)
-    return vocabulary, ChunkEncoder(vocabulary.encode_chunks)
+    return vocabulary, ChunkEncoder(vocabulary.encode_words, vocabulary.added)
 
 
 def _map_texts(documents: DataFrame, tokenizer_file: str, row, fields: list[tuple[str, str, pa.DataType]]) -> DataFrame:
