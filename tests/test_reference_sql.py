@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same_multiset, duck, duck_rows, spark_rows
 from vigil import jobs
 from vigil.operators import (
-    export_sql, loading_sql, lookup_sql, metrics_sql, registry_ops_sql, request_auth_sql,
+    export_sql, insight_sql, loading_sql, lookup_sql, metrics_sql, registry_ops_sql, request_auth_sql,
     staging_sql, watchlist_sql,
 )
 
@@ -56,6 +56,9 @@ CASES = {
     "watchlist_status": (jobs.watchlist_status_job, watchlist_sql.STATUSES),
     "verify_watchlist": (jobs.verify_watchlist_job, watchlist_sql.STATUS_REPORT),
     "flag_stale_requests": (jobs.flag_stale_requests_job, request_auth_sql.STALE_FLAGS),
+    "facility_rollout": (jobs.facility_rollout_job, insight_sql.FACILITY_GAINS),
+    "model_lead_time": (jobs.model_lead_time_job, insight_sql.LEAD_TIMES),
+    "reconcile_registry": (jobs.reconcile_registry_job, insight_sql.ALERT_DIFFERENCES),
 }
 
 ORDERED = {"verify_watchlist", "positivity_monthly"}

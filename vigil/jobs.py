@@ -15,13 +15,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import export as ex
-from vigil.operators import lookup, metrics, registry_ops, request_auth, staging, watchlist
+from vigil.operators import insight, lookup, metrics, registry_ops, request_auth, staging, watchlist
 from vigil.operators.export import CanaryRow, ExportParams
 from vigil.operators.loading import conflict_sample, identifier_conflicts
 from vigil.plans.canary import canary_roundtrip
 from vigil.plans.export import export_to_file, shared_cohort
 from vigil.plans.load import load_results
-from vigil.plans.lookup import lookup_batch, lookup_from_index
+from vigil.plans.lookup import authorised, lookup_batch, lookup_from_index
 from vigil.plans.reports import CounterStore, merge_once, positivity_report, refreshed_counters
 from vigil.schemas import CLASSIFIER, PRIMARY_CARE_SYSTEM, SEMANTIC
 from vigil.session import work_dir
@@ -551,3 +551,59 @@ def stream_daily_metrics_job(spark, tables_dir):
         root, SERVICE_POLICY,
     )
     return run_daily_metrics(spark, root)
+
+
+# Comparisons ----------------------------------------------------------------
+
+def facility_rollout_job(spark, tables_dir):
+    """Per facility code, persons with evidence seen there and the export's gain from listing it."""
+    path = work_dir(spark, "rollout") + "/facilities"
+    with shared_cohort(read_linkage(spark, tables_dir), EXPORT_PARAMS) as (link, cohort):
+        evidence = ex.union_evidence(
+            ex.notification_evidence(cohort, link.source_records),
+            ex.semantic_evidence(cohort, link.source_records, link.record_labels, link.label_kinds),
+            ex.classifier_evidence(cohort, link.record_labels, link.label_kinds),
+        )
+        identifiers = ex.union_identifiers(
+            ex.extract_cpf(cohort, link.source_records), ex.coalesce_cns(cohort, link.source_records)
+        )
+        insight.facility_rollout(
+            cohort, link.facilities, evidence, identifiers, EXPORT_PARAMS.facility_codes
+        ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def model_lead_time_job(spark, tables_dir):
+    """How many days each violence model is ahead of official notifications."""
+    return insight.model_lead_time(union_evidence_job(spark, tables_dir))
+
+
+def reconcile_registry_job(spark, tables_dir):
+    """Registry alerts that are missing, out of date or no longer supported by the evidence."""
+    events = read_table(spark, tables_dir, "reg_events")
+    return insight.reconcile_registry(assemble_results_job(spark, tables_dir), events, EXPORT_PARAMS.cohort.since)
+
+
+def person_access_report_job(spark, tables_dir):
+    """Which API clients looked each registered person up, and how often an alert was disclosed."""
+    requests = authorised(_log(spark, tables_dir), SERVICE_POLICY)
+    registry = _registry(spark, tables_dir)
+    return insight.person_access(
+        requests, lookup.parse_lookup_rows(requests), registry.identifiers, registry.events
+    )
+
+
+def lookup_changes_job(spark, tables_dir):
+    """Logged lookups whose answer the waiting result files would change; the registry stays as it is."""
+    registry = _registry(spark, tables_dir)
+    outcome = load_results(_rows(spark, tables_dir), registry, LOAD_TIME)
+    loaded = Registry(
+        identifiers=registry.identifiers.unionByName(outcome.identifiers.select(*registry.identifiers.columns)),
+        events=registry.events.unionByName(outcome.events.select(*registry.events.columns)),
+    )
+    log = _log(spark, tables_dir)
+    path = work_dir(spark, "lookup-changes") + "/requests"
+    before, after = (lookup_batch(log, state, SERVICE_POLICY) for state in (registry, loaded))
+    insight.changed_answers(before, after).write.parquet(path)
+    outcome.release()
+    return spark.read.parquet(path)
