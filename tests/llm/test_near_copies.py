@@ -66,6 +66,22 @@ def test_a_large_group_is_led_in_parts(spark, monkeypatch):
     assert all(r.class_size == 1 for r in classes if r.doc_id >= 1000)
 
 
+def edited(words, places, mark):
+    return " ".join(f"{mark}x{k}" if k in places else word for k, word in enumerate(words))
+
+
+def test_copies_that_only_resemble_their_original(spark):
+    """Made-up texts: each copy is 0.84 like the original, but 0.71 like other copies."""
+    chance = random.Random(4)
+    rows = []
+    for group in range(3):
+        base = [f"g{group}w{k}" for k in range(300)]
+        rows.append((group * 1000 + 500, " ".join(base)))
+        rows += [(group * 1000 + k, edited(base, set(chance.sample(range(5, 295, 6), 5)), k)) for k in range(80)]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == plain_classes(rows) == {doc: doc // 1000 * 1000 for doc, _ in rows}
+
+
 @pytest.mark.parametrize("heavy", [1.0, 0.3, 5.0])
 def test_signatures_estimate_weighted_similarity(heavy):
     element = mix(np.arange(1, 301, dtype=np.uint64))

@@ -131,10 +131,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each part of a bucket, which follow each other, with its leaders.
+    """Pair the members of each part of a bucket, which follow each other, with its most similar leader.
 
     A member that resembles no leader enough becomes one, so a large group of
-    near copies is compared with a few leaders only.
+    near copies is compared with a few leaders only.  Pairs that this misses are
+    found by ``_join_classes``.
     """
     current, names, leaders = None, [], np.zeros((0, COORDINATES), np.uint32)
     for batch in batches:
@@ -145,10 +146,10 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current, names, leaders = (b, p), [], np.zeros((16, COORDINATES), np.uint32)
             row = np.frombuffer(packed, np.uint32)
             alike = (leaders[: len(names)] == row).mean(axis=1) if names else np.zeros(0)
-            if len(alike) and alike.max() >= SIMILARITY:
+            best = alike.max(initial=0.0)
+            if best >= SIMILARITY - _MARGIN:
                 out.append((b, own, names[int(alike.argmax())], None, n))
-            else:
-                out += [(b, own, names[k], None, n) for k in np.flatnonzero(alike >= SIMILARITY - _MARGIN)]
+            if best < SIMILARITY:
                 if len(names) == len(leaders):
                     leaders = np.concatenate([leaders, np.zeros_like(leaders)])
                 leaders[len(names)] = row
@@ -160,16 +161,68 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["bucket", "a", "b", "signature", "n"])
 
 
+def _near(a: bytes, b: bytes) -> bool:
+    """Whether two sets of shingles are similar enough, counted exactly."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)) - 1e-6:
+        return False
+    common = len(np.intersect1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)))
+    return common >= SIMILARITY * ((len(a) + len(b)) // 4 - common) - 1e-9
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose shingles are similar enough, counted exactly."""
+    """Keep the pairs whose shingles are similar enough."""
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            common = len(np.intersect1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)))
-            keep.append(common >= SIMILARITY * ((len(a) + len(b)) // 4 - common) - 1e-9)
+        keep = [_near(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+class _Part:
+    """Texts of a part of a bucket, with the class that each belongs to by now."""
+
+    def __init__(self):
+        self.texts: list[tuple[bytes, bytes]] = []
+        self.signatures = np.zeros((16, COORDINATES), np.uint32)
+        self.owner = np.zeros(16, np.int64)
+        self.numbers: dict[bytes, int] = {}
+
+    def links(self, key: bytes, group: bytes, signature: np.ndarray, shingles: bytes) -> Iterator[tuple[bytes, bytes]]:
+        """Links from a text to similar ones of other classes, one for each class, which they join."""
+        own = self.numbers.setdefault(group, len(self.numbers))
+        others = np.flatnonzero(self.owner[: len(self.texts)] != own)
+        alike = (self.signatures[others] == signature).mean(axis=1)
+        near = np.flatnonzero(alike >= SIMILARITY - _MARGIN)
+        for k in others[near[np.argsort(-alike[near])]].tolist():
+            if (old := self.owner[k]) != own and _near(self.texts[k][1], shingles):
+                self.owner[self.owner == old] = own
+                self.numbers = {name: own if n == old else n for name, n in self.numbers.items()}
+                yield key, self.texts[k][0]
+
+    def add(self, key: bytes, group: bytes, signature: np.ndarray, shingles: bytes) -> None:
+        if (n := len(self.texts)) == len(self.owner):
+            self.signatures = np.concatenate([self.signatures, np.zeros_like(self.signatures)])
+            self.owner = np.concatenate([self.owner, np.zeros_like(self.owner)])
+        self.signatures[n], self.owner[n] = signature, self.numbers[group]
+        self.texts.append((key, shingles))
+
+
+def _join_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all texts of different classes in each part of a bucket, and link those that are similar enough.
+
+    Classes are joined as links are found, so there are fewer links than classes.
+    """
+    current, texts = None, _Part()
+    for batch in batches:
+        out: list[tuple[bytes, bytes]] = []
+        for bucket, part, *row, packed, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (bucket, part) != current:
+                current, texts = (bucket, part), _Part()
+            text = (*row, np.frombuffer(packed, np.uint32), shingles)
+            out += texts.links(*text)
+            texts.add(*text)
+        columns = [pa.array(values, pa.binary()) for values in (zip(*out) if out else [[]] * 2)]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+
 def _pairs(members: DataFrame, folder: str, level: int) -> DataFrame:
     """Candidate pairs of each part of a bucket, and the leaders of parts of larger buckets."""
     ordered = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "words_key")
@@ -180,6 +233,18 @@ def _pairs(members: DataFrame, folder: str, level: int) -> DataFrame:
     return members.sparkSession.read.schema(found.schema).parquet(f"{folder}/pairs-{level}")
 
 
+def _missing_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket but not yet a class."""
+    placed = members.join(classes, "words_key", "left").select(
+        "bucket", "part", "words_key", F.coalesce("class_key", "words_key").alias("class_key")
+    )
+    several = placed.groupBy("bucket", "part").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high"))
+    open_ = placed.join(several.where("low < high").select("bucket", "part"), ["bucket", "part"])
+    rows = open_.join(texts, "words_key").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "words_key")
+    rows = rows.select("bucket", "part", "words_key", "class_key", "signature", "shingles")
+    return rows.mapInArrow(_join_classes, "a binary, b binary")
+
+
 def near_copy_classes(documents: DataFrame) -> DataFrame:
     """One row per document with its class of near copies.
 
@@ -190,7 +255,9 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     (rows) and ``kept`` (the document is the class's first).  Other columns are
     ignored.
 
-    Texts with the same shingles are compared once.  A bucket of a band with
+    Texts with the same shingles are compared once.  Members of a bucket are
+    first linked to a few leaders; then those that are still in different
+    classes are compared with each other.  A bucket of a band with
     more than ``PART_ROWS`` texts is led in parts, whose leaders are then
     compared; no pair is left out for a bucket's size.
     """
@@ -221,6 +288,8 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     links = both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a binary, b binary")
 
     classes = connected_components(links).toDF("words_key", "class_key")
+    missing = _missing_links(members.select("bucket", "part", "words_key"), classes, texts)
+    classes = connected_components(classes.toDF("a", "b").union(missing)).toDF("words_key", "class_key")
     alone = F.concat(F.lit("row "), F.col("doc_id").cast("string")).cast("binary")
     rows = sketches.select("doc_id", "words_key").join(classes, "words_key", "left")
     rows = rows.select("doc_id", F.coalesce("class_key", "words_key", alone, F.lit(b"")).alias("class_key"))
