@@ -82,6 +82,20 @@ def test_copies_that_only_resemble_their_original(spark):
     assert {r.doc_id: r.class_id for r in found} == plain_classes(rows) == {doc: doc // 1000 * 1000 for doc, _ in rows}
 
 
+def test_pairs_in_different_parts_of_a_bucket(spark, monkeypatch):
+    """Made-up chains: neighbours are 0.84 alike, texts further apart less than 0.8."""
+    monkeypatch.setattr("vigil.llm.near_copies.PART_ROWS", 3)
+    rows = []
+    for chain in range(12):
+        words = [f"c{chain}w{k}" for k in range(300)]
+        for link in range(10):
+            rows.append((chain * 100 + link, " ".join(words)))
+            for k in range(5):
+                words[5 + 29 * link + 6 * k] = f"c{chain}y{link}z{k}"
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == plain_classes(rows) == {doc: doc // 100 * 100 for doc, _ in rows}
+
+
 @pytest.mark.parametrize("heavy", [1.0, 0.3, 5.0])
 def test_signatures_estimate_weighted_similarity(heavy):
     element = mix(np.arange(1, 301, dtype=np.uint64))

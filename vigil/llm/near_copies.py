@@ -15,7 +15,7 @@ from math import exp, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 120
 BANDS, BAND_SIZE = 12, 3  # a pair at 0.8 shares no band once in 5,000 times
-PART_ROWS = 5_000
+PART_ROWS, PART_BYTES = 5_000, 100_000_000  # of a bucket that are compared in one task
 _MARGIN = 0.12  # over three standard errors of a signature's estimate at 0.8
 _FIRST_RANK = 0.25
 _LOW = np.uint64((1 << 48) - 1)
@@ -130,6 +130,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _edges(pairs: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    columns = [pa.array(values, pa.binary()) for values in (zip(*pairs) if pairs else [[]] * 2)]
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+
 def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair the members of each part of a bucket, which follow each other, with its most similar leader.
 
@@ -140,25 +145,20 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, names, leaders = None, [], np.zeros((0, COORDINATES), np.uint32)
     for batch in batches:
         out: list[tuple] = []
-        bucket, part, key, signature, size = (batch.column(k).to_pylist() for k in range(5))
-        for b, p, own, packed, n in zip(bucket, part, key, signature, size, strict=True):
+        for b, p, own, packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if (b, p) != current:
                 current, names, leaders = (b, p), [], np.zeros((16, COORDINATES), np.uint32)
             row = np.frombuffer(packed, np.uint32)
             alike = (leaders[: len(names)] == row).mean(axis=1) if names else np.zeros(0)
             best = alike.max(initial=0.0)
             if best >= SIMILARITY - _MARGIN:
-                out.append((b, own, names[int(alike.argmax())], None, n))
+                out.append((own, names[int(alike.argmax())]))
             if best < SIMILARITY:
                 if len(names) == len(leaders):
                     leaders = np.concatenate([leaders, np.zeros_like(leaders)])
                 leaders[len(names)] = row
                 names.append(own)
-                if n > PART_ROWS:
-                    out.append((b, own, None, packed, n))
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*out) if out else [[]] * 5, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "a", "b", "signature", "n"])
+        yield _edges(out)
 
 
 def _near(a: bytes, b: bytes) -> bool:
@@ -208,40 +208,49 @@ class _Part:
 def _join_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare all texts of different classes in each part of a bucket, and link those that are similar enough.
 
-    Classes are joined as links are found, so there are fewer links than classes.
+    Visitors come last and are compared with the part's own texts only.  Classes
+    are joined as links are found, so there are fewer links than classes.
     """
     current, texts = None, _Part()
     for batch in batches:
         out: list[tuple[bytes, bytes]] = []
-        for bucket, part, *row, packed, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for bucket, part, visits, *row, packed, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if (bucket, part) != current:
                 current, texts = (bucket, part), _Part()
             text = (*row, np.frombuffer(packed, np.uint32), shingles)
             out += texts.links(*text)
-            texts.add(*text)
-        columns = [pa.array(values, pa.binary()) for values in (zip(*out) if out else [[]] * 2)]
-        yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+            if not visits:
+                texts.add(*text)
+        yield _edges(out)
 
 
-def _pairs(members: DataFrame, folder: str, level: int) -> DataFrame:
-    """Candidate pairs of each part of a bucket, and the leaders of parts of larger buckets."""
-    ordered = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "words_key")
-    found = ordered.select("bucket", "part", "words_key", "signature", "n").mapInArrow(
-        _lead, "bucket bigint, a binary, b binary, signature binary, n bigint"
-    )
-    found.write.parquet(f"{folder}/pairs-{level}")
-    return members.sparkSession.read.schema(found.schema).parquet(f"{folder}/pairs-{level}")
+def _part(parts: Column) -> Column:
+    """Which part of its bucket a text is in; each bucket deals its texts differently."""
+    return F.pmod(F.xxhash64("words_key", "bucket"), parts)
 
 
 def _missing_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between texts that share a bucket but not yet a class."""
+    """Links between texts that share a bucket but not yet a class.
+
+    Each text has a home in one part of its bucket.  Those outside the bucket's
+    largest class also visit the other parts, so that all pairs of different
+    classes meet.
+    """
     placed = members.join(classes, "words_key", "left").select(
-        "bucket", "part", "words_key", F.coalesce("class_key", "words_key").alias("class_key")
+        "bucket", "words_key", F.coalesce("class_key", "words_key").alias("class_key")
+    )
+    placed = placed.join(texts.select("words_key", F.length("shingles").alias("size")), "words_key")
+    groups = placed.groupBy("bucket", "class_key").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    parts = F.ceil(F.greatest(F.sum("n") / PART_ROWS, F.sum("size") / PART_BYTES))
+    several = groups.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.max(F.struct("n", "class_key")).alias("largest"), parts.alias("parts")
     )
-    several = placed.groupBy("bucket", "part").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high"))
-    open_ = placed.join(several.where("low < high").select("bucket", "part"), ["bucket", "part"])
-    rows = open_.join(texts, "words_key").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "words_key")
-    rows = rows.select("bucket", "part", "words_key", "class_key", "signature", "shingles")
+    open_ = placed.join(several.where("n > 1").drop("n"), "bucket").withColumn("home", _part(F.col("parts")))
+    visits = F.when(F.col("class_key") != F.col("largest.class_key"), F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    dealt = open_.select("bucket", "words_key", "class_key", "home", F.explode(F.coalesce(visits, F.array("home"))).alias("part"))
+    rows = dealt.withColumn("visits", F.col("part") != F.col("home")).join(texts, "words_key")
+    rows = rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "visits", "words_key")
+    rows = rows.select("bucket", "part", "visits", "words_key", "class_key", "signature", "shingles")
     return rows.mapInArrow(_join_classes, "a binary, b binary")
 
 
@@ -257,9 +266,8 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
 
     Texts with the same shingles are compared once.  Members of a bucket are
     first linked to a few leaders; then those that are still in different
-    classes are compared with each other.  A bucket of a band with
-    more than ``PART_ROWS`` texts is led in parts, whose leaders are then
-    compared; no pair is left out for a bucket's size.
+    classes are compared with each other.  A bucket with more than ``PART_ROWS``
+    texts is dealt to several tasks, between which no pair is left out.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "near-copies")
@@ -277,18 +285,15 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.schema(texts.schema).parquet(f"{folder}/texts")
 
-    part = F.pmod(F.xxhash64("words_key"), F.ceil(F.col("n") / PART_ROWS))
-    members = members.join(texts.drop("shingles"), "words_key").withColumn("part", part)
-    pairs = _pairs(members, folder, 1)
-    leaders = pairs.where("b is null").select("bucket", F.col("a").alias("words_key"), "signature", F.lit(0).alias("part"), F.lit(0).alias("n"))
-    pairs = pairs.where("b is not null").union(_pairs(leaders, folder, 2).where("b is not null"))
-    pairs = pairs.select("a", "b").distinct()
+    signed = members.join(texts.drop("shingles"), "words_key").withColumn("part", _part(F.ceil(F.col("n") / PART_ROWS)))
+    signed = signed.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "words_key")
+    pairs = signed.select("bucket", "part", "words_key", "signature").mapInArrow(_lead, "a binary, b binary").distinct()
     sets = texts.select("words_key", "shingles")
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     links = both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a binary, b binary")
 
     classes = connected_components(links).toDF("words_key", "class_key")
-    missing = _missing_links(members.select("bucket", "part", "words_key"), classes, texts)
+    missing = _missing_links(members.select("bucket", "words_key"), classes, texts)
     classes = connected_components(classes.toDF("a", "b").union(missing)).toDF("words_key", "class_key")
     alone = F.concat(F.lit("row "), F.col("doc_id").cast("string")).cast("binary")
     rows = sketches.select("doc_id", "words_key").join(classes, "words_key", "left")
