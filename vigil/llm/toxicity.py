@@ -1,7 +1,7 @@
 """Toxic documents found by a lexicon that also catches misspelt terms.
 
-The lexicon is learned from labelled documents: word beginnings that only toxic
-ones hold.  A Levenshtein automaton runs over the trie of its terms, so a word
+The lexicon is learned from labelled documents: word beginnings that toxic ones
+hold much more often than clean ones.  A Levenshtein automaton runs over the trie of its terms, so a word
 is compared with all terms at once.  Each hit is weighed by how well its term
 and number of edits tell toxic from clean, and by its context: a term inside
 quotation marks counts less than one aimed at the reader.
@@ -27,6 +27,7 @@ MAX_EDITS = 1
 MIN_TERM = 4  # bytes
 WINDOW = 60  # bytes on each side of a hit that are looked at for quotation marks
 QUOTED = 0.3
+LEAST_WEIGHT = 2.0
 KNOWN_WORDS = 400_000
 
 #: ASCII letters in lower case, digits and all other bytes of words; the rest are gaps.
@@ -124,30 +125,51 @@ class TermAutomaton:
         return best
 
 
-def learn_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
-    """Word beginnings that toxic texts hold too often, and clean ones never, for chance to explain.
+def _beginnings(words: Counter[bytes]) -> Iterator[tuple[bytes, int]]:
+    return ((word[:size], n) for word, n in words.items() for size in range(MIN_TERM, min(len(word), 24) + 1))
 
-    What counts is how many different words a term follows, so that copies of
-    one toxic text don't turn its harmless words into terms.
-    """
-    clean_words = sorted(set().union(*(words_of(t) for t, bad in zip(texts, toxic, strict=True) if not bad)))
-    clean_set = set(clean_words)
 
-    def in_clean(start: bytes) -> bool:
-        at = bisect_left(clean_words, start)
-        return at < len(clean_words) and clean_words[at].startswith(start)
+def _weight(in_bad: int, in_clean: int, bad: int, clean: int) -> float:
+    """How much more often toxic texts hold something than clean ones, as a logarithm."""
+    return log((in_bad + 0.5) / (bad + 1)) - log((in_clean + 0.5) / (clean + 1))
 
-    held: Counter[bytes] = Counter()
+
+def learn_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
+    """Word beginnings that toxic texts hold so much more often than clean ones that chance can't explain it.
+
+    A term counts in as many toxic texts as it follows different words at most,
+    so that copies of one toxic text don't turn its harmless words into terms.
+    """
+    holders: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
     contexts: set[tuple[bytes, bytes]] = set()
-    for text in (t for t, bad in zip(texts, toxic, strict=True) if bad):
+    for text, bad in zip(texts, toxic.tolist(), strict=True):
         words = words_of(text)
-        contexts |= {(word, before) for before, word in zip([b"", *words], words, strict=False) if word not in clean_set}
-    held.update(word[:size] for word, _ in contexts for size in range(MIN_TERM, min(len(word), 24) + 1))
-    share = max(toxic.mean() if len(toxic) else 0, 1e-3)
-    least = max(3, log(0.01 / max(1, len(held))) / log(min(share, 0.5)))
+        holders[bad].update(set(words))
+        if bad:
+            contexts.update(zip(words, [b"", *words], strict=False))
+    in_bad, varied, in_clean = Counter(), Counter(), Counter()
+    for start, n in _beginnings(holders[1]):
+        in_bad[start] += n
+    for start, n in _beginnings(Counter(word for word, _ in contexts)):
+        varied[start] += n
+    for start, n in _beginnings(holders[0]):
+        if start in in_bad:
+            in_clean[start] += n
+
+    bad, clean = int(toxic.sum()), int(len(toxic) - toxic.sum())
+    share = min(max(bad / max(1, len(toxic)), 1e-3), 0.5)
+    least = log(max(1, len(in_bad)) / 0.01)
+    found: list[tuple[float, int, bytes]] = []
+    for start, n in in_bad.items():
+        n, m = min(n, varied[start]), in_clean[start]
+        if n >= 3 and _weight(n, m, bad, clean) > LEAST_WEIGHT:
+            # Chernoff's bound on the chance of so many toxic texts among the n + m.
+            surprise = n * log(n / (n + m) / share) + (m and m * log(m / (n + m) / (1 - share)))
+            if n > share * (n + m) and surprise >= least:
+                found.append((-surprise, -len(start), start))
     terms: list[bytes] = []
-    for start, _ in sorted(((s, n) for s, n in held.items() if n >= least), key=lambda x: (-x[1], -len(x[0]), x[0])):
-        if not in_clean(start) and not any(start.startswith(t) or t.startswith(start) for t in terms):
+    for _, _, start in sorted(found):
+        if not any(start.startswith(t) or t.startswith(start) for t in terms):
             terms.append(start)
     return terms
 
@@ -214,8 +236,8 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
             counts.setdefault(hit, [0, 0])[bad] += 1
     bad, clean = toxic.sum(), len(toxic) - toxic.sum()
     for hit, (in_clean, in_bad) in counts.items():
-        weight = log((in_bad + 0.5) / (bad + 1)) - log((in_clean + 0.5) / (clean + 1))
-        if weight > 2:
+        weight = _weight(in_bad, in_clean, bad, clean)
+        if weight > LEAST_WEIGHT:
             model.weights[hit] = weight
     evidence = np.array([min(model.evidence(t), 50.0) for t in texts])
     # One made-up clean text with little and one toxic text with much keep the fit finite.
