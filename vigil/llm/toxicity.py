@@ -27,6 +27,7 @@ MAX_EDITS = 1
 MIN_TERM = 4  # bytes
 WINDOW = 60  # bytes on each side of a hit that are looked at for quotation marks
 QUOTED = 0.3
+MISSPELT = 0.7  # of a term's weight, for each edit
 LEAST_WEIGHT = 2.0
 KNOWN_WORDS = 400_000
 
@@ -239,6 +240,11 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
         weight = _weight(in_bad, in_clean, bad, clean)
         if weight > LEAST_WEIGHT:
             model.weights[hit] = weight
+    # Nothing speaks against misspellings that no example holds.
+    for term in range(len(model.terms)):
+        for edits in range(1, MAX_EDITS + 1):
+            if (edits, term) not in counts and (exact := model.weights.get((0, term))):
+                model.weights[edits, term] = exact * MISSPELT**edits
     evidence = np.array([min(model.evidence(t), 50.0) for t in texts])
     # One made-up clean text with little and one toxic text with much keep the fit finite.
     x = np.stack([np.append(evidence, [1.0, 6.0]), np.ones(len(texts) + 2)], axis=1)
