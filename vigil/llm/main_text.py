@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,25 +65,41 @@ def _apart(tag: str, names: str) -> bool:
     return tag in _APART or bool(names and _APART_NAME.search(names))
 
 
+def _role(above: str, depth: int, tag: str, names: str) -> str:
+    """Depth, tag and a digest of the names of an element and of all those around it."""
+    digest = blake2b(f"{above}>{tag}.{names}".encode(errors="replace"), digest_size=12).hexdigest()
+    return f"{depth}>{tag}.{digest}"
+
+
 def _roles(page: str) -> dict[str, list[int]]:
     """For each dividing element: times on the page, and characters of text outside what is apart."""
     found: dict[str, list[int]] = {}
     stack: list[tuple[str, str, bool]] = []
+    sizes: list[int] = []
+
+    def close() -> str:
+        tag, role, _ = stack.pop()
+        size = sizes.pop()
+        found[role][1] += size
+        if sizes:
+            sizes[-1] += size
+        return tag
+
     for kind, value, names in _tokens(page):
         if kind == "text":
             if stack and not stack[-1][2]:
-                size = len(value.strip())
-                for role in {role for _, role, _ in stack}:
-                    found[role][1] += size
+                sizes[-1] += len(value.strip())
         elif value in _SECTIONS or value in _APART:
             if kind == "open":
-                above = stack[-1][1] if stack else ""
-                role = f"{above}>{value}.{names}" if len(stack) < 12 else above
+                role = _role(stack[-1][1] if stack else "", len(stack), value, names)
                 stack.append((value, role, _apart(value, names) or bool(stack and stack[-1][2])))
+                sizes.append(0)
                 found.setdefault(role, [0, 0])[0] += 1
             elif any(tag == value for tag, _, _ in stack):
-                while stack.pop()[0] != value:
+                while close() != value:
                     pass
+    while stack:
+        close()
     return found
 
 
@@ -120,7 +137,7 @@ def extract_text(page: str, slot: str) -> str:
                 parts.append(" ")
             if value in _SECTIONS or value in _APART:
                 if kind == "open":
-                    role = f"{stack[-1][1] if stack else ''}>{value}.{names}" if len(stack) < 12 else stack[-1][1]
+                    role = _role(stack[-1][1] if stack else "", len(stack), value, names)
                     stack.append((value, role))
                     if not inside and (role == root or value == root) and not apart:
                         inside, seen = len(stack), True
@@ -147,7 +164,7 @@ def _rank(role: str) -> int:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (_host(url), role, count, size, _rank(role), role.count(">"))
+            (_host(url), role, count, size, _rank(role), int(role.partition(">")[0]))
             for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             for role, (count, size) in _roles(page or "").items()
         ]
