@@ -64,3 +64,46 @@ def contamination(rows, items, size=13):
                     found |= windows[w]
         out[doc] = (len(own), len(hit), len(found), sha(",".join(sorted(found))), bool(hit) and 20 * len(hit) >= len(own))
     return out
+
+
+def prefix_trie(conversations):
+    """conversations: id -> (role, text) of each turn. Gives one tuple for each distinct run of first turns."""
+    members, ends, below = defaultdict(list), defaultdict(list), defaultdict(list)
+    for conv, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv)
+        ends[tuple(turns)].append(conv)
+    for node in members:
+        if node:
+            below[node[:-1]].append(node)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[child] for child in below[node]) if below[node] else 1
+        points = len(node[-1][1]) if node else 0
+        saved[node] = (len(members[node]) - 1) * points + sum(saved[child] for child in below[node])
+    return {
+        (min(own), len(node), min(members[node[:-1]]) if node else None, len(own), len(below[node]),
+         leaves[node], saved[node], sha(",".join(map(str, sorted(ends[node])))))
+        for node, own in members.items()
+    }
+
+
+def word_runs(words, shortest=6, rounds=4):
+    """(start, length, period) of each run, from trying every period."""
+    found = {}
+    for period in range(1, len(words) // rounds + 1):
+        place = 0
+        while place + period < len(words):
+            start = place
+            while place + period < len(words) and words[place] == words[place + period]:
+                place += 1
+            if place > start and place + period - start >= max(shortest, rounds * period):
+                found.setdefault((start, place + period), period)
+            place += place == start
+    return sorted(((a, b - a, period) for (a, b), period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    """The words that no run holds after its first round."""
+    gone = {k for start, length, period in runs for k in range(start + period, start + length)}
+    return " ".join(word for k, word in enumerate(words) if k not in gone)

@@ -15,6 +15,7 @@ from vigil.llm.near_copies import near_copy_classes
 from vigil.llm.personal_data import find_personal_data, summarise_spans
 from vigil.llm.quality import learn_quality, score_quality
 from vigil.llm.repeated_lines import drop_repeated_lines
+from vigil.llm.shards import read_shards, shard_of, write_shards
 from vigil.llm.token_files import read_token_files, write_token_files
 from vigil.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from vigil.llm.trie_bpe import digest_round_trip
@@ -22,6 +23,8 @@ from vigil.session import work_dir
 
 #: Id that ends each document in the token files.
 END_ID = 2
+#: Shards of the training corpus.
+SHARDS = 16
 
 
 def vocabulary_file() -> str:
@@ -100,3 +103,14 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each web page, its main text."""
     texts = extract_main_text(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its size and place in the written shards, and the shard it has once there is one more."""
+    folder = work_dir(spark, "shards")
+    write_shards(read_table(spark, tables_dir, "documents"), SHARDS, folder)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, folder, "doc_id bigint, text string").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
+    )
