@@ -26,7 +26,7 @@ from vigil.plans.reports import CounterStore, merge_once, positivity_report, ref
 from vigil.schemas import CLASSIFIER, PRIMARY_CARE_SYSTEM, SEMANTIC
 from vigil.session import work_dir
 from vigil.sources.registry import DELTA_SCHEMAS, Registry, read_load_persons, read_loads, write_registry
-from vigil.sources.tables import read_linkage, read_table
+from vigil.sources.tables import read_linkage, read_registry, read_table
 
 # API deployment the request log was recorded under.
 SERVICE_POLICY = request_auth.AuthPolicy(
@@ -51,13 +51,6 @@ CANARIES = [
 ]
 
 
-def _registry(spark: SparkSession, tables_dir: str) -> Registry:
-    return Registry(
-        identifiers=read_table(spark, tables_dir, "reg_identifiers"),
-        events=read_table(spark, tables_dir, "reg_events"),
-    )
-
-
 def _cohort(spark, tables_dir):
     link = read_linkage(spark, tables_dir)
     return link, ex.select_cohort(link.records, link.people, EXPORT_PARAMS.cohort)
@@ -200,7 +193,7 @@ def stage_results_job(spark, tables_dir):
 # Loading --------------------------------------------------------------------
 
 def _load(spark, tables_dir, mode="stop"):
-    return load_results(_rows(spark, tables_dir), _registry(spark, tables_dir), LOAD_TIME, mode)
+    return load_results(_rows(spark, tables_dir), read_registry(spark, tables_dir), LOAD_TIME, mode)
 
 
 def new_persons_job(spark, tables_dir):
@@ -240,7 +233,7 @@ def load_summary_job(spark, tables_dir):
 
 def _write_load(spark, tables_dir, mode):
     """Write a load's deltas and, beside them, its failure, conflicts, a sample of these, and the summary returned."""
-    registry = _registry(spark, tables_dir)
+    registry = read_registry(spark, tables_dir)
     outcome = load_results(_rows(spark, tables_dir), registry, LOAD_TIME, mode)
     root = work_dir(spark, f"load-{mode}")
     write_registry(outcome.persons, outcome.identifiers, outcome.events, root, "load-0001", LOAD_TIME)
@@ -282,7 +275,7 @@ def load_quarantine_job(spark, tables_dir):
 
 def write_registry_job(spark, tables_dir):
     """Append one load under a load id and count the registry before and after."""
-    base = _registry(spark, tables_dir)
+    base = read_registry(spark, tables_dir)
     outcome = load_results(_rows(spark, tables_dir), base, LOAD_TIME)
     root = work_dir(spark, "registry")
     write_registry(outcome.persons, outcome.identifiers, outcome.events, root, "load-0001", LOAD_TIME)
@@ -369,7 +362,7 @@ def best_alert_job(spark, tables_dir):
 
 def lookup_batch_job(spark, tables_dir):
     """Answers to every authorised lookup request; also writes the day's counters."""
-    answers = lookup_batch(_log(spark, tables_dir), _registry(spark, tables_dir), SERVICE_POLICY)
+    answers = lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), SERVICE_POLICY)
     root = work_dir(spark, "lookup")
     answers.write.parquet(f"{root}/answers")
     written = spark.read.parquet(f"{root}/answers")
@@ -378,7 +371,7 @@ def lookup_batch_job(spark, tables_dir):
 
 
 def _answers(spark, tables_dir):
-    return lookup_batch(_log(spark, tables_dir), _registry(spark, tables_dir), SERVICE_POLICY)
+    return lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), SERVICE_POLICY)
 
 
 def shape_responses_job(spark, tables_dir):
@@ -395,7 +388,7 @@ def identifier_alert_index_job(spark, tables_dir):
 
 def lookup_from_index_job(spark, tables_dir):
     """Answers to every authorised lookup request, read from a stored identifier alert index."""
-    registry = _registry(spark, tables_dir)
+    registry = read_registry(spark, tables_dir)
     root = work_dir(spark, "index")
     lookup.identifier_alert_index(registry.identifiers, registry.events).write.parquet(f"{root}/index")
     return lookup_from_index(_log(spark, tables_dir), spark.read.parquet(f"{root}/index"), SERVICE_POLICY)
@@ -456,7 +449,7 @@ def lookup_positivity_report_job(spark, tables_dir):
 
 def registry_persons_job(spark, tables_dir):
     """Registered persons with first stamp and row counts."""
-    return registry_ops.registry_persons(_registry(spark, tables_dir))
+    return registry_ops.registry_persons(read_registry(spark, tables_dir))
 
 
 def dedupe_registry_events_job(spark, tables_dir):
@@ -486,7 +479,7 @@ def _sheet(spark, tables_dir):
 
 def match_watchlist_job(spark, tables_dir):
     """Every sheet row with each event of its registered person."""
-    return watchlist.match_watchlist(_sheet(spark, tables_dir), _registry(spark, tables_dir)).drop("_has_event")
+    return watchlist.match_watchlist(_sheet(spark, tables_dir), read_registry(spark, tables_dir)).drop("_has_event")
 
 
 def watchlist_alert_summary_job(spark, tables_dir):
@@ -495,28 +488,28 @@ def watchlist_alert_summary_job(spark, tables_dir):
     Summarised per person before meeting the sheet; ``watchlist_alert_summary``
     over ``match_watchlist`` gives the same rows.
     """
-    return watchlist.sheet_statuses(_sheet(spark, tables_dir), _registry(spark, tables_dir)).select(
+    return watchlist.sheet_statuses(_sheet(spark, tables_dir), read_registry(spark, tables_dir)).select(
         "row_id", "n_events", "in_alert", "methods_with_alert", "methods_without_alert"
     )
 
 
 def watchlist_status_job(spark, tables_dir):
     """Per sheet row, the first matching of the five statuses."""
-    return watchlist.sheet_statuses(_sheet(spark, tables_dir), _registry(spark, tables_dir)).select(
+    return watchlist.sheet_statuses(_sheet(spark, tables_dir), read_registry(spark, tables_dir)).select(
         "row_id", "status"
     )
 
 
 def verify_watchlist_job(spark, tables_dir):
     """The watchlist status report in row order."""
-    return watchlist.verify_watchlist(_sheet(spark, tables_dir), _registry(spark, tables_dir))
+    return watchlist.verify_watchlist(_sheet(spark, tables_dir), read_registry(spark, tables_dir))
 
 
 
 # Streams --------------------------------------------------------------------
 
 def _registry_loader(spark, tables_dir):
-    return lambda: _registry(spark, tables_dir)
+    return lambda: read_registry(spark, tables_dir)
 
 
 def stream_request_audit_job(spark, tables_dir):
@@ -587,7 +580,7 @@ def reconcile_registry_job(spark, tables_dir):
 def person_access_report_job(spark, tables_dir):
     """Which API clients looked each registered person up, and how often an alert was disclosed."""
     requests = authorised(_log(spark, tables_dir), SERVICE_POLICY)
-    registry = _registry(spark, tables_dir)
+    registry = read_registry(spark, tables_dir)
     return insight.person_access(
         requests, lookup.parse_lookup_rows(requests), registry.identifiers, registry.events
     )
@@ -595,7 +588,7 @@ def person_access_report_job(spark, tables_dir):
 
 def lookup_changes_job(spark, tables_dir):
     """Logged lookups whose answer the waiting result files would change; the registry stays as it is."""
-    registry = _registry(spark, tables_dir)
+    registry = read_registry(spark, tables_dir)
     outcome = load_results(_rows(spark, tables_dir), registry, LOAD_TIME)
     loaded = Registry(
         identifiers=registry.identifiers.unionByName(outcome.identifiers.select(*registry.identifiers.columns)),

@@ -115,6 +115,18 @@ def classifier_evidence(cohort: DataFrame, record_labels: DataFrame, label_kinds
     return _evidence(joined, CLASSIFIER, F.lit(None), F.lit(None))
 
 
+def evidence_records(
+    cohort: DataFrame, source_records: DataFrame, record_labels: DataFrame, label_kinds: DataFrame
+) -> DataFrame:
+    """Distinct cohort records that give evidence of any of the three kinds."""
+    notified = source_records.where("source = 'sinan_viol'").select("record_id")
+    care = source_records.where("source = 'esus_aps'").select("record_id")
+    semantic = record_labels.join(_labels(label_kinds, SEMANTIC_LABEL), "label_id").select("record_id")
+    classified = record_labels.join(_labels(label_kinds, CLASSIFIER_LABEL), "label_id").select("record_id")
+    found = notified.unionByName(semantic.join(care, "record_id", "left_semi")).unionByName(classified)
+    return cohort.select("record_id").join(found, "record_id", "left_semi")
+
+
 def union_evidence(*branches: DataFrame) -> DataFrame:
     """All evidence branches as one multiset."""
     out = branches[0].select(*EVIDENCE_COLUMNS)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.clients import client_digest
 from vigil.operators.lookup import eligible_alerts, resolve_identifiers, validate_requests
 from vigil.schemas import CLASSIFIER, NOTIFICATION, SEMANTIC
 
@@ -90,8 +91,7 @@ def person_access(requests: DataFrame, parsed: DataFrame, identifiers: DataFrame
     matched = resolve_identifiers(valid, identifiers).select(
         "request_id", (F.size("person_ids") == 1).alias("single"), F.explode("person_ids").alias("person_id")
     )
-    client = F.sha2(F.col("api_key").cast("binary"), 256)
-    lookups = matched.join(requests.select("request_id", "received_at", client.alias("client")), "request_id")
+    lookups = matched.join(requests.select("request_id", "received_at", client_digest().alias("client")), "request_id")
     # One row per person and client before the registry's alerts are met.
     counts = lookups.groupBy("person_id", "client").agg(
         F.count("*").alias("lookups"), F.count_if("single").alias("answered"),
@@ -116,3 +116,18 @@ def changed_answers(before: DataFrame, after: DataFrame) -> DataFrame:
     ]
     joined = old.join(new, F.col("old.request_id") == F.col("new.request_id"))
     return joined.filter(~same).select("old.request_id", "old.requested_at", *shown)
+
+
+def compare_indexes(today: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per identifier of either alert index, its entry in ``fresh`` and what clients would learn differently.
+
+    Another person behind an identifier is no change, as clients never see it.
+    """
+    pair, shown = ["id_type", "id_value"], ["method", "event_date", "source_system", "source_record_id"]
+    old = today.select(*pair, F.struct(*shown).alias("_old"))
+    new = fresh.select(*pair, "person_id", *shown, F.struct(*shown).alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "same").otherwise("changed")
+    )
+    return old.join(new, pair, "full").select(*pair, "person_id", *shown, change.alias("change"))

@@ -16,6 +16,7 @@ from vigil.functions.text import digits_only, strip_unicode
 from vigil.operators.keys import touching
 from vigil.operators.request_auth import distinct_requests
 from vigil.schemas import DIGIT_ID_TYPES, NO_METHOD, NOTIFICATION, SEMANTIC, VIOLENCE
+from vigil.sources.registry import Registry
 
 LOOKUP_PREFIX = "/api/v1/relacao/"
 ANSWER_COLUMNS = (
@@ -172,7 +173,7 @@ def best_alert(eligible: DataFrame) -> DataFrame:
     )
 
 
-def _request_pairs(parsed: DataFrame, event_types, max_ids: int) -> DataFrame:
+def request_pairs(parsed: DataFrame, event_types, max_ids: int) -> DataFrame:
     """Each validated request exploded into its non-empty pairs.
 
     An invalid or empty request keeps one row without a pair, so every
@@ -199,7 +200,7 @@ def _request_fields():
     )
 
 
-def _answer_columns(df: DataFrame, has_alert: Column) -> DataFrame:
+def answer_columns(df: DataFrame, has_alert: Column) -> DataFrame:
     """Status and response fields from ``valid``, ``person_ids`` and ``a_*`` alert columns."""
     n = F.size("person_ids")
     status = (
@@ -242,7 +243,7 @@ def answer_requests(
     It costs two more passes over the requests, so a whole request log
     answered at once leaves it off.
     """
-    pairs = _request_pairs(parsed, event_types, max_ids)
+    pairs = request_pairs(parsed, event_types, max_ids)
     pair = ["id_type", "id_value"]
     if cut_registry:
         identifiers = touching(identifiers, pair, pairs.filter(F.col("id_value").isNotNull()))
@@ -267,7 +268,7 @@ def answer_requests(
         (keyed["_person"] == best["_person"]) & (keyed["event_type"] == best["_type"]) & (n == 1),
         "left",
     )
-    return _answer_columns(joined, F.col("_alert"))
+    return answer_columns(joined, F.col("_alert"))
 
 
 def answer_from_index(
@@ -290,7 +291,7 @@ def answer_from_index(
         F.col("related"), F.col("method").alias("a_method"), F.col("event_date").alias("a_date"),
         F.col("source_system").alias("a_system"), F.col("source_record_id").alias("a_record"),
     )
-    pairs = _request_pairs(parsed, (event_type,), max_ids)
+    pairs = request_pairs(parsed, (event_type,), max_ids)
     pair = ["id_type", "id_value"]
     if cut_registry:
         index = touching(index, pair, pairs.filter(F.col("id_value").isNotNull()))
@@ -300,7 +301,7 @@ def answer_from_index(
         *_request_fields(), F.max("_alert").alias("_alert")
     )
     one = F.size("person_ids") == 1
-    return _answer_columns(
+    return answer_columns(
         per_request.select("*", "_alert.*"), F.col("valid") & one & F.col("related")
     )
 
@@ -346,3 +347,24 @@ def identifier_alert_index(identifiers: DataFrame, events: DataFrame, event_type
         F.col("method").isNotNull().alias("related"),
         "method", "event_date", "source_system", "source_record_id",
     )
+
+
+def index_changes(index: DataFrame, before: Registry, identifiers: DataFrame, events: DataFrame,
+                  event_type: str = VIOLENCE) -> DataFrame:
+    """The entries of an identifier alert index that a load adds or changes, as they are afterwards.
+
+    ``identifiers`` and ``events`` are what the load adds to the registry
+    ``before`` it.  Only persons with a new identifier or a new alert can have
+    changed entries, so the rest of the registry is not worked on.
+    """
+    persons = identifiers.select("person_id").unionByName(eligible_alerts(events, event_type).select("person_id"))
+    person, pair = ["person_id"], ["id_type", "id_value"]
+    values = ["related", "method", "event_date", "source_system", "source_record_id"]
+    new = Registry(identifiers=identifiers, events=events)
+    after = Registry(
+        identifiers=touching(before.identifiers, person, persons), events=touching(before.events, person, persons)
+    ).union(new)
+    fresh = identifier_alert_index(after.identifiers, after.events, event_type)
+    old = touching(index, pair, fresh).select(*pair, F.struct(*values).alias("_old"))
+    change = F.when(F.col("_old").isNull(), "added").when(~F.struct(*values).eqNullSafe(F.col("_old")), "changed")
+    return fresh.join(old, pair, "left").withColumn("change", change).where("change is not null").drop("_old")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.schemas import TABLE_SCHEMAS
+from vigil.sources.registry import Registry
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,10 @@ def read_linkage(spark: SparkSession, folder: str) -> Linkage:
         record_labels=read_table(spark, folder, "record_labels"),
         label_kinds=read_table(spark, folder, "label_kinds"),
     )
+
+
+def read_registry(spark: SparkSession, folder: str) -> Registry:
+    """The registry as it stands: the tables ``reg_identifiers`` and ``reg_events``."""
+    return Registry(
+        identifiers=read_table(spark, folder, "reg_identifiers"), events=read_table(spark, folder, "reg_events")
+    )
