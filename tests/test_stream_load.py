@@ -7,12 +7,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from vigil.plans.export import export_to_file
+from vigil.plans.load import load_results
+from vigil.schemas import RESULT_COLUMNS as COLUMNS
 from vigil.sources.registry import empty_registry, read_loads
+from vigil.sources.result_files import scan_result_files
+from vigil.sources.tables import read_linkage
 from vigil.streaming.load import stream_ledger, stream_load
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
-COLUMNS = ("id_pessoa", "tipo_evento", "metodo_identificacao", "data_identificacao", "tipo_identificador",
-           "valor_identificador", "banco_origem_identificacao", "id_registro_identificacao", "gera_alerta")
 
 
 def write_file(folder, name, rows, arrival):
@@ -85,3 +88,38 @@ def test_a_replayed_file_keeps_its_events(spark, tmp_path, ledger_written):
         path.unlink()
     stream_load(spark, str(landing), empty_registry(spark), str(root), T0)
     assert events(spark, str(root)) == before
+
+
+def test_an_export_streams_in(spark, data_root, tmp_path):
+    """The stream reads the files this library writes, whose dates and record numbers are not text."""
+    landing, tables = str(tmp_path / "landing"), str(data_root / "sf0.001")
+    export_to_file(spark, read_linkage(spark, tables), landing)
+    stream_load(spark, landing, empty_registry(spark), str(tmp_path / "out"), T0)
+    batch = load_results(scan_result_files(spark, landing), empty_registry(spark), T0)
+    columns = ["person_id", "method", "event_date", "source_record_id"]
+    streamed = read_loads(spark, str(tmp_path / "out") + "/registry").events.select(columns).collect()
+    assert streamed and sorted(map(str, streamed)) == sorted(map(str, batch.events.select(columns).collect()))
+
+
+@pytest.mark.parametrize("mode, later", [("stop", 0), ("quarantine", 1)])
+def test_a_file_without_a_column_is_refused_by_name(spark, tmp_path, mode, later):
+    landing, root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    write_file(landing, "odd [1] name.parquet", [row(1, "111")], 1_700_000_000)
+    table = pq.read_table(landing / "odd [1] name.parquet").drop_columns(["banco_origem_identificacao", "gera_alerta"])
+    pq.write_table(table, landing / "b.parquet")
+    os.utime(landing / "b.parquet", (1_700_000_100, 1_700_000_100))
+    write_file(landing, "c.parquet", [row(3, "333")], 1_700_000_200)
+    stream_load(spark, str(landing), empty_registry(spark), root, T0, mode=mode)
+    refused = [r for r in stream_ledger(spark, root).collect() if r.status != "loaded"]
+    assert [(r.file_name, r.reason, r.missing) for r in refused] == [
+        ("b.parquet", "missing columns: banco_origem_identificacao, gera_alerta", ["banco_origem_identificacao", "gera_alerta"])
+    ]
+    assert [person for person, _ in events(spark, root)] == [1, 3][: 1 + later]
+
+
+def test_rows_without_a_required_column_load_nothing(spark):
+    rows = spark.createDataFrame([("a.parquet", *row(1, "111"))], "file_name string, id_pessoa long, " + ", ".join(
+        f"{name} {'boolean' if name == 'gera_alerta' else 'string'}" for name in COLUMNS[1:]))
+    outcome = load_results(rows.drop("gera_alerta"), empty_registry(spark), T0)
+    assert outcome.failure.reason == "missing columns: gera_alerta" and outcome.events.count() == 0

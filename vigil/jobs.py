@@ -25,7 +25,7 @@ from vigil.plans.lookup import authorised, lookup_batch, lookup_from_index
 from vigil.plans.reports import CounterStore, merge_once, positivity_report, refreshed_counters
 from vigil.schemas import CLASSIFIER, PRIMARY_CARE_SYSTEM, SEMANTIC
 from vigil.session import work_dir
-from vigil.sources.registry import DELTA_SCHEMAS, Registry, read_load_persons, read_loads, write_registry
+from vigil.sources.registry import DELTA_SCHEMAS, Registry, read_load_persons, read_loads, registry_growth, write_registry
 from vigil.sources.tables import read_linkage, read_registry, read_table
 
 # API deployment the request log was recorded under.
@@ -279,26 +279,8 @@ def write_registry_job(spark, tables_dir):
     outcome = load_results(_rows(spark, tables_dir), base, LOAD_TIME)
     root = work_dir(spark, "registry")
     write_registry(outcome.persons, outcome.identifiers, outcome.events, root, "load-0001", LOAD_TIME)
-    added = read_loads(spark, root)
-    added_persons = read_load_persons(spark, root)
-    before = {
-        "persons": base.person_ids().count(),
-        "identifiers": base.identifiers.count(),
-        "events": base.events.count(),
-    }
-    delta = {
-        "persons": added_persons.count(),
-        "identifiers": added.identifiers.count(),
-        "events": added.events.count(),
-    }
-    after_registry = base.union(added)
-    after = {
-        "persons": after_registry.person_ids().count(),
-        "identifiers": after_registry.identifiers.count(),
-        "events": after_registry.events.count(),
-    }
-    rows = [(t, before[t], delta[t], after[t]) for t in ("persons", "identifiers", "events")]
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+    outcome.release()
+    return registry_growth(base, read_loads(spark, root), read_load_persons(spark, root))
 
 
 # Lookup ---------------------------------------------------------------------

@@ -27,6 +27,7 @@ from vigil.operators.loading import (
     conflict_report, conflict_sample, identifier_conflicts, load_summary, new_events, new_identifiers, new_persons,
 )
 from vigil.operators.staging import file_order, stage_results
+from vigil.schemas import RESULT_COLUMNS, RESULT_FILE_SCHEMA
 from vigil.sources.registry import Registry
 
 MODES = ("stop", "strict", "quarantine")
@@ -113,12 +114,19 @@ def load_results(
     """Plan one load of result rows (with ``file_name``, optionally ``batch_seq``).
 
     ``schema_report`` is the output of ``check_result_schema``; files it
-    marks not ok are bad like files with a rejected row.  ``files`` is the
+    marks not ok are bad like files with a rejected row.  Without it, rows that
+    lack a required column make all their files bad.  ``files`` is the
     output of ``list_result_files``; with it, files without rows count too.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     files = _files(rows) if files is None else files.select("batch_seq", "file_name")
+    missing = sorted(set(RESULT_COLUMNS) - set(rows.columns))
+    if missing:
+        types = {field.name: field.dataType for field in RESULT_FILE_SCHEMA.fields}
+        rows = rows.withColumns({name: F.lit(None).cast(types[name]) for name in missing})
+    if schema_report is None and missing:
+        schema_report = files.select("file_name", F.lit(missing).alias("missing"), F.lit(False).alias("ok"))
     seq_rows = rows if "batch_seq" in rows.columns else rows.join(bounded_broadcast(files), "file_name")
     # Staged rows feed the bad-file check and every delta: keep them once.
     staged = stage_results(seq_rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -128,12 +136,12 @@ def load_results(
     )
     if schema_report is not None:
         schema_bad = schema_report.filter(~F.col("ok")).join(files, "file_name").select(
-            "batch_seq",
-            F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")).alias("reason"),
-            F.lit(0).cast("bigint").alias("rejected_rows"),
+            "batch_seq", F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")).alias("schema_reason")
         )
-        bad = bad.unionByName(schema_bad).groupBy("batch_seq").agg(
-            F.min("reason").alias("reason"), F.sum("rejected_rows").alias("rejected_rows")
+        # A missing column explains the rows it spoils, so it is the reason given.
+        bad = bad.join(schema_bad, "batch_seq", "full").select(
+            "batch_seq", F.coalesce("schema_reason", "reason").alias("reason"),
+            F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
         )
     bad_files = bad.join(files, "batch_seq").select("batch_seq", "file_name", "reason", "rejected_rows")
 
@@ -143,7 +151,10 @@ def load_results(
     good = staged.filter(F.col("reject_reason").isNull())
     if mode == "quarantine":
         bad_seq = bounded_broadcast(bad.select("batch_seq"))
-        loaded_files = files.join(bad_seq, "batch_seq", "left_anti")
+
+        def loading(df: DataFrame) -> DataFrame:
+            return df.join(bad_seq, "batch_seq", "left_anti")
+
         quarantine = staged.filter(F.col("reject_reason").isNotNull()).unionByName(
             staged.join(bad.filter(F.col("rejected_rows") == 0).select("batch_seq"), "batch_seq", "left_semi")
             .withColumn("reject_reason", F.lit("schema"))
@@ -163,11 +174,13 @@ def load_results(
                 name = files.filter(F.col("batch_seq") == cutoff).first()["file_name"]
                 failure = LoadFailure(cutoff, name, "identifier conflict")
                 failure_conflicts = conflict_sample(clash.filter(F.col("batch_seq") == cutoff), sample_size)
-        loaded_files = files if cutoff is None else files.filter(F.col("batch_seq") < cutoff)
 
-    keep = bounded_broadcast(loaded_files.select("batch_seq"))
-    loaded = good.join(keep, "batch_seq", "left_semi")
-    counted = seq_rows.filter(F.col("id_pessoa").isNotNull()).join(keep, "batch_seq", "left_semi")
+        def loading(df: DataFrame) -> DataFrame:
+            return df if cutoff is None else df.filter(F.col("batch_seq") < cutoff)
+
+    loaded_files = loading(files)
+    loaded = loading(good)
+    counted = loading(seq_rows.filter(F.col("id_pessoa").isNotNull()))
     persons = new_persons(loaded, registry, load_time)
     identifiers = new_identifiers(loaded, registry, load_time)
     events = new_events(loaded, registry, load_time)

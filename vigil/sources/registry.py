@@ -95,6 +95,37 @@ def read_load_persons(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_part(spark, root, "persons", PERSON_COLUMNS)
 
 
+def registry_growth(base: Registry, added: Registry, added_persons: DataFrame) -> DataFrame:
+    """Rows of each registry part before a load, added by it, and after, in one pass over both.
+
+    A person counts as registered before if any row of ``base`` names it.
+    """
+    def tagged(registry: Registry, old: bool) -> DataFrame:
+        parts = (("identifiers", registry.identifiers), ("events", registry.events))
+        both = [df.select(F.lit(name).alias("table_name"), "person_id", F.lit(old).alias("old")) for name, df in parts]
+        return both[0].unionByName(both[1])
+
+    rows = tagged(base, True).unionByName(tagged(added, False))
+    per_person = rows.groupBy("person_id", "table_name").agg(
+        F.count_if("old").alias("before"), F.count("*").alias("after"), F.max("old").alias("old")
+    )
+    persons = per_person.groupBy("person_id").agg(F.max("old").cast("long").alias("before")).select(
+        F.lit("persons").alias("table_name"), "before", F.lit(1).cast("long").alias("after"), F.lit(0).cast("long").alias("added")
+    )
+    parts = per_person.select("table_name", "before", "after", (F.col("after") - F.col("before")).alias("added"))
+    delta = added_persons.select(
+        F.lit("persons").alias("table_name"), *(F.lit(n).cast("long").alias(name) for name, n in
+                                                (("before", 0), ("after", 0), ("added", 1)))
+    )
+    none = rows.sparkSession.createDataFrame(
+        [(name, 0, 0, 0) for name in ("persons", "identifiers", "events")],
+        "table_name string, before bigint, after bigint, added bigint",
+    )
+    return persons.unionByName(parts).unionByName(delta).unionByName(none).groupBy("table_name").agg(
+        F.sum("before").alias("rows_before"), F.sum("added").alias("rows_added"), F.sum("after").alias("rows_after")
+    )
+
+
 def write_registry(
     new_persons: DataFrame,
     new_identifiers: DataFrame,

@@ -31,7 +31,7 @@ def start_lookup(
     once.  Each batch is written to its own ``batch=<id>`` folder with
     overwrite, so a replayed batch replaces its own output.
     """
-    distinct = lookup_requests(requests).dropDuplicates(["request_id"])
+    distinct = lookup_requests(requests)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         current = registry()
