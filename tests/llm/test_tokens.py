@@ -49,9 +49,9 @@ def test_trie_encodes_like_the_library(tokenizer, spec):
             assert vocabulary.decode(ids) == tokenizer.decode(expected, skip_special_tokens=False)
 
 
-def test_chunks_encode_like_whole_texts(tokenizer, spec):
-    texts = odd_strings()
-    found = [np.frombuffer(x, "<u4").tolist() for x in _encoder(spec).encode(texts)]
+def test_token_files_encode_like_the_library(tokenizer, spec):
+    texts = [*odd_strings(), " " * 300_000 + "x"]
+    found = [np.frombuffer(_encoder(spec).encode(text), "<u4").tolist() for text in texts]
     assert found == library_ids(tokenizer, texts)
 
 

@@ -16,12 +16,14 @@ import regex
 from tokenizers import pre_tokenizers
 
 #: The split pattern of byte-level vocabularies.
-_WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = regex.compile(PATTERN)
 #: Beyond this character the classes depend on the Unicode version.
 _STABLE = "՗"
+UNSTABLE = re.compile(f"[^\x00-{_STABLE}]")
 #: Before these spaces a cut is right whatever follows.
 _SAFE = re.compile(r"(?<=\S)(?= )")
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:

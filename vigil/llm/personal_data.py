@@ -21,6 +21,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "url", "secret")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DIGITS = frozenset("0123456789")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -73,7 +74,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     for last, (anchor, size) in _anchors().iter(text):
         at = last - size + 1
         if anchor == "digit":
-            if at >= free["ip"] and (m := _IP.match(text, at)):
+            # Where no address starts at the first digit of a number, none starts at a later one.
+            if at >= free["ip"] and not (at and text[at - 1] in _DIGITS) and (m := _IP.match(text, at)):
                 take("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups()))
             if at >= free["card"] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")

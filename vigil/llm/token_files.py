@@ -9,7 +9,7 @@ block readable without the others.
 
 from __future__ import annotations
 
-import struct
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
+from vigil.llm.chunks import PATTERN, UNSTABLE, byte_letters
 
 BLOCK_IDS = 500_000
 _STEP = 1 << 16  # ids whose bits are spread at once; a multiple of 8, so steps end on whole bytes
@@ -55,20 +56,40 @@ def unpack_ids(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> ChunkEncoder:
-    """Kept by a Python worker from task to task."""
-    tokenizer = Tokenizer.from_str(spec)
-    model = tokenizer.model
-    letters = {byte: letter for letter, byte in byte_letters().items()}
+class _Encoder:
+    """Encodes texts with the faster of two public libraries where both give the same ids.
+
+    That is so if the vocabulary numbers its tokens in the order of its merges,
+    and for texts whose characters every Unicode version puts in the same classes.
+    """
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for word in words:
-            tokens = model.tokenize(word.encode().decode("latin-1").translate(letters))
-            yield struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+    def __init__(self, spec: str):
+        self._tokenizer = Tokenizer.from_str(spec)
+        letters = byte_letters()
+        added = {token.content: n for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        model = json.loads(spec)["model"]
+        vocabulary = {token: n for token, n in model["vocab"].items() if token not in added}
+        merges = (merge.replace(" ", "") if isinstance(merge, str) else "".join(merge) for merge in model["merges"])
+        made = [vocabulary[token] for token in merges]
+        self._ranked = None
+        if made == sorted(made):
+            ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items()}
+            self._ranked = Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of the text as little-endian unsigned 32-bit integers."""
+        if self._ranked is not None and (text.isascii() or UNSTABLE.search(text) is None):
+            try:
+                return self._ranked.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:  # its patterns give up on very long runs of white space
+                pass
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    special = {token.content: n for n, token in tokenizer.get_added_tokens_decoder().items()}
-    return ChunkEncoder(encode, special)
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> _Encoder:
+    """Kept by a Python worker from task to task."""
+    return _Encoder(spec)
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
@@ -98,16 +119,15 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
             return pa.RecordBatch.from_arrays(columns, names=["part", "block", "doc_ids", "ends", "bits", "packed"])
 
         for batch in batches:
-            names = iter(batch.column(0).to_pylist())
-            for run in text_runs(batch.column(1).to_pylist()):
-                for found in encoder.encode(run):
-                    docs.append(next(names))
-                    ids.append(found + end)
-                    ends.append((ends[-1] if ends else 0) + len(found) // 4 + 1)
-                    if ends[-1] >= BLOCK_IDS:
-                        yield row()
-                        block += 1
-                        docs, ids, ends = [], [], []
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found = encoder.encode(text or "")
+                docs.append(name)
+                ids.append(found + end)
+                ends.append((ends[-1] if ends else 0) + len(found) // 4 + 1)
+                if ends[-1] >= BLOCK_IDS:
+                    yield row()
+                    block += 1
+                    docs, ids, ends = [], [], []
         if docs:
             yield row()
 

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 
 from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
 
+#: Up to this depth all ids of a path are kept; deeper ones are traced back.
 _LONG = 200
-_END = -1
+#: Endings of paths whose tokens are kept in memory, at most.
+_MEMORY = 500_000
 
 
 class Vocabulary:
@@ -51,13 +53,10 @@ class Vocabulary:
             self._merges[pair] = rank
             self._parts[whole] = pair
             self._made[whole] = rank
-        sizes: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            if len(token) > 2:
-                sizes.setdefault(token[-3:], {2, 1}).add(len(token))
-        # Of the tokens that end with these three bytes, longest first.
-        self._sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
-        self._adjoin: dict[tuple[int, int], bool] = {}
+        # Every start of a token, to find the tokens that a path ends with.
+        self._starts = {token[:size] for token in self.ids for size in range(1, len(token) + 1)}
+        self._ends: dict[bytes, tuple[bytes, tuple[tuple[int, int, bytes], ...]]] = {}
+        self._adjoin: dict[int, bool] = {}
         self._reached: dict[int, bool] = {}
 
     def _stay_apart(self, a: int, b: int, before: int) -> bool:
@@ -86,58 +85,69 @@ class Vocabulary:
             )
         return self._reached[token]
 
-    def _last(self, path: bytes, depth: int, last: list[int]) -> int:
-        """The last token of ``path[:depth]``, given those of all shorter prefixes."""
-        for size in self._sizes.get(path[max(0, depth - 3) : depth], (2, 1)):
-            if size > depth:
-                continue
-            token = self.ids.get(path[depth - size : depth])
-            if token is None or not self._reachable(token):
-                continue
-            if size == depth:
-                return token
-            pair = (last[depth - size], token)
-            fits = self._adjoin.get(pair)
-            if fits is None:
-                fits = self._adjoin[pair] = self._stay_apart(*pair, 1 << 60)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a byte")
-
-    def _collect(self, depth: int, last: list[int]) -> bytes:
-        tokens = []
-        while depth:
-            tokens.append(last[depth])
-            depth -= len(self.texts[last[depth]])
-        return struct.pack(f"<{len(tokens)}I", *reversed(tokens))
+    def _end(self, tail: bytes) -> tuple[bytes, tuple[tuple[int, int, bytes], ...]]:
+        """The longest start of a token that ``tail`` ends with, and the tokens it ends with, longest first.
+
+        Of each token its size, its id and the id's bytes.
+        """
+        state = tail
+        while state not in self._starts:
+            state = state[1:]
+            if not state:
+                raise ValueError("the vocabulary lacks a byte")
+        found = ((len(state) - k, self.ids.get(state[k:])) for k in range(len(state)))
+        tokens = tuple((size, n, struct.pack("<I", n)) for size, n in found if n is not None and self._reachable(n))
+        if len(self._ends) > _MEMORY:
+            self._ends.clear()
+        self._ends[tail] = state, tokens
+        return state, tokens
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each of the given distinct words."""
+        """The ids of each of the given distinct words.
+
+        Sorted words visit the nodes of their trie depth first, so the path of a
+        word goes on where it leaves that of the word before.  The last token of a
+        path is the longest one that stays apart from the last token of what is
+        before it.
+        """
         out = [b""] * len(words)
-        root: dict = {}
-        for n, word in enumerate(map(str.encode, words)):
-            if len(word) > _LONG:  # shares little, so it needs no nodes
-                last = [0] * (len(word) + 1)
-                for depth in range(1, len(word) + 1):
-                    last[depth] = self._last(word, depth, last)
-                out[n] = self._collect(len(word), last)
-                continue
-            node = root
-            for byte in word:
-                node = node.setdefault(byte, {})
-            node[_END] = n
-        last = [0] * (_LONG + 1)
-        stack = [(b"", root)]
-        while stack:
-            path, node = stack.pop()
-            depth = len(path)
-            if depth:
-                last[depth] = self._last(path, depth, last)
-            for byte, child in node.items():
-                if byte == _END:
-                    out[child] = self._collect(depth, last)
+        texts = list(map(str.encode, words))
+        deepest = max(map(len, texts), default=0) + 1
+        # For each depth of the path: its last token, all its ids, and the start of a token it ends with.
+        last, codes, tails = [0] * deepest, [b""] * (_LONG + 1), [b""] * deepest
+        ends, adjoin, count = self._ends, self._adjoin, len(self.texts)
+        path = b""
+        for n in sorted(range(len(texts)), key=texts.__getitem__):
+            text, depth = texts[n], 0
+            for one, other in zip(path, text):
+                if one != other:
+                    break
+                depth += 1
+            path = text
+            while depth < len(text):
+                tail = tails[depth] + text[depth : depth + 1]
+                depth += 1
+                tails[depth], tokens = ends.get(tail) or self._end(tail)
+                for size, token, code in tokens:
+                    before = depth - size
+                    if before:
+                        pair = last[before] * count + token
+                        fits = adjoin.get(pair)
+                        if fits is None:
+                            fits = adjoin[pair] = self._stay_apart(last[before], token, 1 << 60)
+                        if not fits:
+                            continue
+                    last[depth] = token
+                    if depth <= _LONG:
+                        codes[depth] = codes[before] + code
+                    break
                 else:
-                    stack.append((path + bytes((byte,)), child))
+                    raise ValueError("the vocabulary lacks a byte")
+            beyond = []
+            while depth > _LONG:
+                beyond.append(last[depth])
+                depth -= len(self.texts[last[depth]])
+            out[n] = codes[depth] + struct.pack(f"<{len(beyond)}I", *reversed(beyond))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
