@@ -30,7 +30,7 @@ def _multiset(df):
 @pytest.mark.parametrize("rewrite, watchlist_too", [("dedupe_registry_events", True), ("upgrade_legacy_events", False)])
 def test_event_rewrites_change_no_answer(spark, data_root, scale, rewrite, watchlist_too):
     folder = str(data_root / scale)
-    registry, log, sheet = jobs._registry(spark, folder), jobs._log(spark, folder), jobs._sheet(spark, folder)
+    registry, log, sheet = jobs.read_registry(spark, folder), jobs._log(spark, folder), jobs._sheet(spark, folder)
     rewritten = Registry(identifiers=registry.identifiers,
                          events=getattr(registry_ops, rewrite)(registry.events))
     assert _multiset(lookup_batch(log, registry, jobs.SERVICE_POLICY)) == _multiset(
@@ -41,7 +41,7 @@ def test_event_rewrites_change_no_answer(spark, data_root, scale, rewrite, watch
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_upgrade_legacy_events_is_idempotent(spark, data_root, scale):
-    events = jobs._registry(spark, str(data_root / scale)).events
+    events = jobs.read_registry(spark, str(data_root / scale)).events
     once = registry_ops.upgrade_legacy_events(events)
     assert _multiset(once) == _multiset(registry_ops.upgrade_legacy_events(once))
 

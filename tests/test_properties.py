@@ -47,7 +47,7 @@ def _multiset(df):
 
 def test_load_does_not_depend_on_partitioning(spark, data_root):
     folder = str(data_root / "sf0.01")
-    rows, registry = jobs._rows(spark, folder), jobs._registry(spark, folder)
+    rows, registry = jobs._rows(spark, folder), jobs.read_registry(spark, folder)
     one = load_results(rows.coalesce(1), registry, jobs.LOAD_TIME)
     many = load_results(rows.repartition(7, "id_pessoa"), registry, jobs.LOAD_TIME)
     for part in ("persons", "identifiers", "events", "conflict_sample"):
@@ -57,7 +57,7 @@ def test_load_does_not_depend_on_partitioning(spark, data_root):
 
 def test_lookup_and_export_do_not_depend_on_partitioning(spark, data_root):
     folder = str(data_root / "sf0.01")
-    log, registry = jobs._log(spark, folder), jobs._registry(spark, folder)
+    log, registry = jobs._log(spark, folder), jobs.read_registry(spark, folder)
     assert _multiset(lookup_batch(log.coalesce(1), registry, jobs.SERVICE_POLICY)) == _multiset(
         lookup_batch(log.repartition(9), registry, jobs.SERVICE_POLICY))
     link = read_linkage(spark, folder)
@@ -78,7 +78,7 @@ def test_audit_finds_nothing_after_a_load_into_an_empty_registry(spark, data_roo
 
 def test_erased_persons_leave_no_trace_in_lookups_watchlist_or_index(spark, data_root):
     folder = str(data_root / "sf0.01")
-    registry, sheet, log = jobs._registry(spark, folder), jobs._sheet(spark, folder), jobs._log(spark, folder)
+    registry, sheet, log = jobs.read_registry(spark, folder), jobs._sheet(spark, folder), jobs._log(spark, folder)
     # Erase every registered person the watchlist names.
     named = sheet.select(person_key(F.col("id_pessoa")).alias("person_id")).dropna()
     erased = {r["person_id"] for r in named.join(registry.person_ids(), "person_id").collect()}

@@ -46,6 +46,7 @@ CASES = {
     "upgrade_legacy_metrics": (jobs.upgrade_legacy_metrics_job, metrics_sql.UPGRADED_COUNTERS),
     "positivity_overall": (jobs.positivity_overall_job, metrics_sql.OVERALL_POSITIVITY),
     "positivity_monthly": (jobs.positivity_monthly_job, metrics_sql.MONTHLY_POSITIVITY),
+    "positivity_levels": (jobs.positivity_levels_job, metrics_sql.POSITIVITY_BY_LEVEL),
     "method_distribution": (jobs.method_distribution_job, metrics_sql.METHOD_SHARES),
     "registry_persons": (jobs.registry_persons_job, registry_ops_sql.REGISTERED_PERSONS),
     "upgrade_legacy_events": (jobs.upgrade_legacy_events_job, registry_ops_sql.UPGRADED_EVENTS),

@@ -72,8 +72,8 @@ def iso_date(text: Column) -> Column:
 
 
 def must_long(text: Column, what: str) -> Column:
-    """Text read as a 64-bit integer; a non-integer value fails the job."""
+    """Text read as a 64-bit integer; any other value fails the job, without being named in the error."""
     value = text.try_cast("bigint")
     return F.when(text.isNull() | value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), text))
+        F.raise_error(F.lit(f"a {what} is not an integer"))
     )

@@ -415,6 +415,11 @@ def positivity_monthly_job(spark, tables_dir):
     return metrics.positivity_monthly(_stored_metrics(spark, tables_dir))
 
 
+def positivity_levels_job(spark, tables_dir):
+    """Violence lookup positivity by endpoint, method and month, with every total."""
+    return metrics.positivity_levels(_stored_metrics(spark, tables_dir))
+
+
 def lookup_positivity_report_job(spark, tables_dir):
     """The three reports over counters refreshed with the answered log."""
     root = work_dir(spark, "reports")

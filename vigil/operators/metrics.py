@@ -105,3 +105,25 @@ def method_distribution(metrics: DataFrame, event_type: str = VIOLENCE, since: d
         percent_2dp(F.col("calls"), F.sum("calls").over(everything)).alias("pct_of_calls"),
         percent_2dp(F.col("positives"), F.sum("positives").over(everything)).alias("pct_of_positives"),
     ).orderBy(F.col("calls").desc())
+
+
+def positivity_levels(metrics: DataFrame, event_type: str = VIOLENCE, since: date = date(2026, 3, 9)) -> DataFrame:
+    """Calls and positivity for every combination of endpoint, method and month, and for all totals of these.
+
+    ``level`` names the columns that a row is about, joined by ``+``; the others
+    are NULL there.  The row for everything has the level ``all``.
+    """
+    parts = ("endpoint", "method", "month")
+    rows = _report_rows(metrics, event_type, since).select(
+        "endpoint", F.coalesce("method", F.lit(NO_METHOD)).alias("method"),
+        F.date_format("day", "yyyy-MM").alias("month"), "calls", "positives",
+    )
+    named = F.concat_ws("+", *(F.when(F.grouping(part) == 0, part) for part in parts))
+    totals = rows.cube(*parts).agg(
+        named.alias("level"), F.sum("calls").cast("bigint").alias("calls"), F.sum("positives").cast("bigint").alias("positives")
+    )
+    # Without any counter the cube still gives its total row, of NULLs.
+    return totals.where("calls is not null").select(
+        F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *parts, "calls", "positives",
+        percent_2dp(F.col("positives"), F.col("calls")).alias("positivity_pct"),
+    )

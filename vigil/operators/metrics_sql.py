@@ -37,3 +37,17 @@ SELECT method, calls, positives,
        {pct('calls', '(SELECT sum(calls) FROM per)')} AS pct_of_calls,
        {pct('positives', '(SELECT sum(positives) FROM per)')} AS pct_of_positives
 FROM per ORDER BY calls DESC"""
+
+
+POSITIVITY_BY_LEVEL = f"""
+WITH counters AS (
+    SELECT endpoint, coalesce(method, 'n_a') AS method, strftime(day, '%Y-%m') AS month, calls, positives
+    FROM endpoint_metrics WHERE {_SINCE}
+)
+SELECT CASE grouping(endpoint, method, month)
+           WHEN 0 THEN 'endpoint+method+month' WHEN 1 THEN 'endpoint+method' WHEN 2 THEN 'endpoint+month'
+           WHEN 3 THEN 'endpoint' WHEN 4 THEN 'method+month' WHEN 5 THEN 'method' WHEN 6 THEN 'month' ELSE 'all'
+       END AS level,
+       endpoint, method, month, sum(calls) AS calls, sum(positives) AS positives,
+       {pct('sum(positives)', 'sum(calls)')} AS positivity_pct
+FROM counters GROUP BY CUBE (endpoint, method, month)"""

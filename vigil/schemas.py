@@ -43,19 +43,6 @@ RESULT_COLUMNS = (
     "gera_alerta",
 )
 
-# Our names for the interchange columns.
-RESULT_TO_OURS = {
-    "id_pessoa": "person_id",
-    "tipo_evento": "event_type",
-    "metodo_identificacao": "method",
-    "data_identificacao": "event_date",
-    "tipo_identificador": "id_type",
-    "valor_identificador": "id_value",
-    "banco_origem_identificacao": "source_system",
-    "id_registro_identificacao": "source_record_id",
-    "gera_alerta": "raises_alert",
-}
-
 WATCHLIST_COLUMNS = (
     "row_id", "nome", "mae", "nascimento", "id_pessoa", "nome_encontrado",
     "nome_mae_encontrado", "dt_nascimento_encontrada", "sexo", "raca_cor",
