@@ -23,7 +23,7 @@ _STABLE = "՗"
 UNSTABLE = re.compile(f"[^\x00-{_STABLE}]")
 #: Before these spaces a cut is right whatever follows.
 _SAFE = re.compile(r"(?<=\S)(?= )")
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 300_000
 
 
 def byte_letters() -> dict[str, int]:

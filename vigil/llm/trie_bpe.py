@@ -22,7 +22,7 @@ from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
 
 #: Up to this depth all ids of a path are kept; deeper ones are traced back.
 _LONG = 200
-#: Endings of paths whose tokens are kept in memory, at most.
+#: Endings of paths, and pairs of tokens, that are kept in memory from call to call, about.
 _MEMORY = 500_000
 
 
@@ -115,6 +115,8 @@ class Vocabulary:
         deepest = max(map(len, texts), default=0) + 1
         # For each depth of the path: its last token, all its ids, and the start of a token it ends with.
         last, codes, tails = [0] * deepest, [b""] * (_LONG + 1), [b""] * deepest
+        if len(self._adjoin) > _MEMORY:
+            self._adjoin.clear()
         ends, adjoin, count = self._ends, self._adjoin, len(self.texts)
         path = b""
         for n in sorted(range(len(texts)), key=texts.__getitem__):
