@@ -33,8 +33,8 @@ def test_event_rewrites_change_no_answer(spark, data_root, scale, rewrite, watch
     registry, log, sheet = jobs.read_registry(spark, folder), jobs._log(spark, folder), jobs._sheet(spark, folder)
     rewritten = Registry(identifiers=registry.identifiers,
                          events=getattr(registry_ops, rewrite)(registry.events))
-    assert _multiset(lookup_batch(log, registry, jobs.SERVICE_POLICY)) == _multiset(
-        lookup_batch(log, rewritten, jobs.SERVICE_POLICY))
+    assert _multiset(lookup_batch(log, registry, jobs.service_policy())) == _multiset(
+        lookup_batch(log, rewritten, jobs.service_policy()))
     if watchlist_too:
         assert _multiset(verify_watchlist(sheet, registry)) == _multiset(verify_watchlist(sheet, rewritten))
 

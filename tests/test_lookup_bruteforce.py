@@ -5,7 +5,7 @@ import pytest
 import bruteforce as bf
 from vigil import jobs
 
-POLICY = jobs.SERVICE_POLICY
+POLICY = jobs.service_policy()
 
 
 def _args():

@@ -58,8 +58,8 @@ def test_load_does_not_depend_on_partitioning(spark, data_root):
 def test_lookup_and_export_do_not_depend_on_partitioning(spark, data_root):
     folder = str(data_root / "sf0.01")
     log, registry = jobs._log(spark, folder), jobs.read_registry(spark, folder)
-    assert _multiset(lookup_batch(log.coalesce(1), registry, jobs.SERVICE_POLICY)) == _multiset(
-        lookup_batch(log.repartition(9), registry, jobs.SERVICE_POLICY))
+    assert _multiset(lookup_batch(log.coalesce(1), registry, jobs.service_policy())) == _multiset(
+        lookup_batch(log.repartition(9), registry, jobs.service_policy()))
     link = read_linkage(spark, folder)
     spread = replace(link, records=link.records.repartition(9), source_records=link.source_records.repartition(5),
                      record_labels=link.record_labels.repartition(3))
@@ -95,6 +95,6 @@ def test_erased_persons_leave_no_trace_in_lookups_watchlist_or_index(spark, data
     parsed = lk.validate_requests(lk.parse_requests(log)).filter("valid")
     before = lk.resolve_identifiers(parsed, registry.identifiers).collect()
     only_erased = {r["request_id"] for r in before if r["person_ids"] and set(r["person_ids"]) <= erased}
-    after = {r["request_id"]: r["status"] for r in lookup_batch(log, reduced, jobs.SERVICE_POLICY).collect()}
+    after = {r["request_id"]: r["status"] for r in lookup_batch(log, reduced, jobs.service_policy()).collect()}
     assert all(after[i] == "negative" for i in only_erased if i in after)
     assert any(i in after for i in only_erased)

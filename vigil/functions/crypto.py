@@ -24,7 +24,9 @@ def _padded_key(secret: bytes) -> bytes:
 def hmac_sha256_hex(secret: str, message: Column) -> Column:
     """Lower-case hex HMAC-SHA256 of the UTF-8 bytes of ``message``.
 
-    Only the two derived pads enter the plan, never the secret text itself.
+    The two pads derived from the secret are literals of the plan, and the
+    secret can be worked out from them: show such plans and their event logs
+    only to those who may know it.
     """
     key = _padded_key(secret.encode("utf-8"))
     inner_pad = bytes(b ^ 0x36 for b in key)

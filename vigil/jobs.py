@@ -5,11 +5,13 @@
 (exports, loads, counters, streams) write under a fresh folder inside the
 session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 The defaults below are the deployment's settings: report start, alert
-facility codes, API keys and signing secret, canary rows.
+facility codes, canary rows.  API keys and the signing secret are never
+stored here; :func:`service_policy` takes them from the environment.
 """
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +30,6 @@ from vigil.session import work_dir
 from vigil.sources.registry import DELTA_SCHEMAS, Registry, read_load_persons, read_loads, registry_growth, write_registry
 from vigil.sources.tables import read_linkage, read_registry, read_table
 
-# API deployment the request log was recorded under.
-SERVICE_POLICY = request_auth.AuthPolicy(
-    api_keys=("kx-ops-7731", "kx-dash-2208"),
-    secret="sx-91c4e0d2b7f3",
-    tolerance_seconds=300,
-    check_origin=True,
-    allowed_origins=("https://painel.example.org",),
-    require_hmac=True,
-)
 # Stamp given to rows a load inserts, and to counters a merge touches.
 LOAD_TIME = datetime(2026, 7, 15, tzinfo=timezone.utc)
 MERGE_TIME = datetime(2026, 7, 15, tzinfo=timezone.utc)
@@ -51,6 +44,22 @@ CANARIES = [
 ]
 
 
+def service_policy() -> request_auth.AuthPolicy:
+    """Authentication rules of the API that recorded the request log.
+
+    ``VIGIL_API_KEYS`` holds the accepted keys, separated by commas, and
+    ``VIGIL_SIGNING_SECRET`` the secret that requests are signed with.
+    """
+    return request_auth.AuthPolicy(
+        api_keys=tuple(os.environ["VIGIL_API_KEYS"].split(",")),
+        secret=os.environ["VIGIL_SIGNING_SECRET"],
+        tolerance_seconds=300,
+        check_origin=True,
+        allowed_origins=("https://painel.example.org",),
+        require_hmac=True,
+    )
+
+
 def _cohort(spark, tables_dir):
     link = read_linkage(spark, tables_dir)
     return link, ex.select_cohort(link.records, link.people, EXPORT_PARAMS.cohort)
@@ -139,8 +148,10 @@ def export_alerts_job(spark, tables_dir):
 
 
 def write_result_parquet_job(spark, tables_dir):
-    """The export written with the nine interchange columns, read back unchanged."""
-    return export_alerts_job(spark, tables_dir)
+    """The export written by many tasks as a set of interchange files, read back unchanged."""
+    path = work_dir(spark, "export-set") + "/results"
+    linkage = read_linkage(spark, tables_dir)
+    return export_to_file(spark, linkage, path, EXPORT_PARAMS, CANARIES, EXPORT_AS_OF, single_file=False)
 
 
 def canary_roundtrip_job(spark, tables_dir):
@@ -291,17 +302,17 @@ def _log(spark, tables_dir):
 
 def flag_stale_requests_job(spark, tables_dir):
     """Timestamp headers in seconds and whether each request is stale."""
-    return request_auth.flag_stale_requests(_log(spark, tables_dir), SERVICE_POLICY.tolerance_seconds)
+    return request_auth.flag_stale_requests(_log(spark, tables_dir), service_policy().tolerance_seconds)
 
 
 def sign_requests_job(spark, tables_dir):
     """Expected HMAC signature of each logged request and whether it matches."""
-    return request_auth.sign_requests(_log(spark, tables_dir), SERVICE_POLICY.secret)
+    return request_auth.sign_requests(_log(spark, tables_dir), service_policy().secret)
 
 
 def audit_request_auth_job(spark, tables_dir):
     """The authentication verdict of each logged request."""
-    return request_auth.audit_request_auth(_log(spark, tables_dir), SERVICE_POLICY)
+    return request_auth.audit_request_auth(_log(spark, tables_dir), service_policy())
 
 
 def parse_requests_job(spark, tables_dir):
@@ -344,7 +355,7 @@ def best_alert_job(spark, tables_dir):
 
 def lookup_batch_job(spark, tables_dir):
     """Answers to every authorised lookup request; also writes the day's counters."""
-    answers = lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), SERVICE_POLICY)
+    answers = lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), service_policy())
     root = work_dir(spark, "lookup")
     answers.write.parquet(f"{root}/answers")
     written = spark.read.parquet(f"{root}/answers")
@@ -353,7 +364,7 @@ def lookup_batch_job(spark, tables_dir):
 
 
 def _answers(spark, tables_dir):
-    return lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), SERVICE_POLICY)
+    return lookup_batch(_log(spark, tables_dir), read_registry(spark, tables_dir), service_policy())
 
 
 def shape_responses_job(spark, tables_dir):
@@ -373,7 +384,7 @@ def lookup_from_index_job(spark, tables_dir):
     registry = read_registry(spark, tables_dir)
     root = work_dir(spark, "index")
     lookup.identifier_alert_index(registry.identifiers, registry.events).write.parquet(f"{root}/index")
-    return lookup_from_index(_log(spark, tables_dir), spark.read.parquet(f"{root}/index"), SERVICE_POLICY)
+    return lookup_from_index(_log(spark, tables_dir), spark.read.parquet(f"{root}/index"), service_policy())
 
 
 # Counters and reports -------------------------------------------------------
@@ -505,7 +516,7 @@ def stream_request_audit_job(spark, tables_dir):
     from vigil.streaming.sources import stream_table
 
     return run_request_audit(
-        spark, stream_table(spark, tables_dir, "api_requests", 1), work_dir(spark, "stream-audit"), SERVICE_POLICY
+        spark, stream_table(spark, tables_dir, "api_requests", 1), work_dir(spark, "stream-audit"), service_policy()
     )
 
 
@@ -516,7 +527,7 @@ def stream_lookup_job(spark, tables_dir):
 
     return run_lookup(
         spark, stream_table(spark, tables_dir, "api_requests", 1), _registry_loader(spark, tables_dir),
-        work_dir(spark, "stream-lookup"), SERVICE_POLICY,
+        work_dir(spark, "stream-lookup"), service_policy(),
     )
 
 
@@ -528,7 +539,7 @@ def stream_daily_metrics_job(spark, tables_dir):
     root = work_dir(spark, "stream-metrics")
     run_lookup(
         spark, stream_table(spark, tables_dir, "api_requests", 1), _registry_loader(spark, tables_dir),
-        root, SERVICE_POLICY,
+        root, service_policy(),
     )
     return run_daily_metrics(spark, root)
 
@@ -566,7 +577,7 @@ def reconcile_registry_job(spark, tables_dir):
 
 def person_access_report_job(spark, tables_dir):
     """Which API clients looked each registered person up, and how often an alert was disclosed."""
-    requests = authorised(_log(spark, tables_dir), SERVICE_POLICY)
+    requests = authorised(_log(spark, tables_dir), service_policy())
     registry = read_registry(spark, tables_dir)
     return insight.person_access(
         requests, lookup.parse_lookup_rows(requests), registry.identifiers, registry.events
@@ -583,7 +594,7 @@ def lookup_changes_job(spark, tables_dir):
     )
     log = _log(spark, tables_dir)
     path = work_dir(spark, "lookup-changes") + "/requests"
-    before, after = (lookup_batch(log, state, SERVICE_POLICY) for state in (registry, loaded))
+    before, after = (lookup_batch(log, state, service_policy()) for state in (registry, loaded))
     insight.changed_answers(before, after).write.parquet(path)
     outcome.release()
     return spark.read.parquet(path)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.schemas import METHODS, NO_METHOD, SOURCE_SYSTEMS
@@ -57,14 +60,29 @@ def erase_persons(registry: Registry, person_ids: DataFrame) -> Registry:
     )
 
 
-def _rows_in_repeated_groups(df: DataFrame, keys) -> DataFrame:
-    return df.groupBy(*keys).count().filter(F.col("count") > 1).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations")
+def _violations(
+    table: DataFrame, name: str, rules: dict[str, Column], unique: str, key: list[str], keyed: Column | None = None
+) -> DataFrame:
+    """Rows that break each rule, and rows that share their key, in one scan of the table.
+
+    ``rules`` maps a rule to what breaks it.  ``keyed`` tells by the key which
+    rows must be unique; without it all must.
+    """
+    groups = table.groupBy(*key).agg(F.count("*").alias("_rows"), *[F.count_if(broken).alias(r) for r, broken in rules.items()])
+    repeated = F.col("_rows") > 1
+    totals = groups.agg(
+        *[F.sum(r).alias(r) for r in rules],
+        F.sum(F.when(repeated if keyed is None else repeated & keyed, F.col("_rows"))).alias(unique),
     )
+    counts = [
+        F.struct(F.lit(r).alias("rule"), F.lit(name).alias("table_name"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations"))
+        for r in (*rules, unique)
+    ]
+    return totals.select(F.inline(F.array(*counts)))
 
 
-def _rule(df: DataFrame, rule: str, table: str) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.col("violations").cast("bigint"))
+def _any_null(*columns: str) -> Column:
+    return reduce(or_, [F.col(c).isNull() for c in columns])
 
 
 def audit_constraints(
@@ -75,46 +93,24 @@ def audit_constraints(
 ) -> DataFrame:
     """Violations per declared rule of the registry and the counters; 0 when clean.
 
-    ``names`` label the three tables in the output.
+    ``names`` label the three tables in the output.  Each table is read once.
     """
-    ti, te, tm = names
     c = F.col
-    ident_nulls = identifiers.select(
-        F.count_if(c("person_id").isNull() | c("id_type").isNull() | c("id_value").isNull()).alias("violations")
-    )
-    sourced = c("source_system").isNotNull() & c("source_record_id").isNotNull()
-    event_checks = events.select(
-        F.count_if(
-            c("person_id").isNull() | c("event_type").isNull() | c("method").isNull()
-            | c("event_date").isNull() | c("raises_alert").isNull()
-        ).alias("not_null"),
-        F.count_if(c("method").isNotNull() & ~c("method").isin(*METHODS)).alias("method_enum"),
-        F.count_if(c("source_system").isNotNull() & ~c("source_system").isin(*SOURCE_SYSTEMS)).alias("source_enum"),
-        F.count_if(c("source_system").isNull() != c("source_record_id").isNull()).alias("paired"),
+    event_rules = {
+        "events_not_null": _any_null("person_id", "event_type", "method", "event_date", "raises_alert"),
+        "events_method_enum": c("method").isNotNull() & ~c("method").isin(*METHODS),
+        "events_source_enum": c("source_system").isNotNull() & ~c("source_system").isin(*SOURCE_SYSTEMS),
+        "events_provenance_paired": c("source_system").isNull() != c("source_record_id").isNull(),
+    }
+    identifier_rules = {"identifiers_not_null": _any_null("person_id", "id_type", "id_value")}
+    metric_key = ["endpoint", "event_type", "method", "day"]
+    metric_rules = {"metrics_not_null": _any_null(*metric_key, "calls", "positives", "updated_at")}
+    return (
+        _violations(identifiers, names[0], identifier_rules, "identifiers_unique", ["id_type", "id_value"])
+        .unionByName(_violations(
+            events, names[1], event_rules, "events_key_unique",
+            ["person_id", "event_type", "method", "source_system", "source_record_id"],
+            c("source_system").isNotNull() & c("source_record_id").isNotNull(),
+        ))
+        .unionByName(_violations(metrics, names[2], metric_rules, "metrics_key_unique", metric_key))
     )
-    metric_nulls = metrics.select(
-        F.count_if(
-            c("endpoint").isNull() | c("event_type").isNull() | c("method").isNull() | c("day").isNull()
-            | c("calls").isNull() | c("positives").isNull() | c("updated_at").isNull()
-        ).alias("violations")
-    )
-    parts = [
-        _rule(ident_nulls, "identifiers_not_null", ti),
-        _rule(_rows_in_repeated_groups(identifiers, ["id_type", "id_value"]), "identifiers_unique", ti),
-        _rule(event_checks.select(c("not_null").alias("violations")), "events_not_null", te),
-        _rule(event_checks.select(c("method_enum").alias("violations")), "events_method_enum", te),
-        _rule(event_checks.select(c("source_enum").alias("violations")), "events_source_enum", te),
-        _rule(event_checks.select(c("paired").alias("violations")), "events_provenance_paired", te),
-        _rule(
-            _rows_in_repeated_groups(
-                events.filter(sourced), ["person_id", "event_type", "method", "source_system", "source_record_id"]
-            ),
-            "events_key_unique", te,
-        ),
-        _rule(metric_nulls, "metrics_not_null", tm),
-        _rule(_rows_in_repeated_groups(metrics, ["endpoint", "event_type", "method", "day"]), "metrics_key_unique", tm),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.jobs import EXPORT_PARAMS, LOAD_TIME, SERVICE_POLICY
+from vigil.jobs import EXPORT_PARAMS, LOAD_TIME, service_policy
 from vigil.operators import care, clients, export, history, identity
 from vigil.operators.lookup import answer_requests, identifier_alert_index, index_changes, parse_lookup_rows
 from vigil.plans.export import shared_cohort
@@ -29,7 +29,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def lookups_of(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The authorised lookups of the request log, once each, and their parsed bodies."""
-    requests = authorised(read_table(spark, tables_dir, "api_requests"), SERVICE_POLICY)
+    requests = authorised(read_table(spark, tables_dir, "api_requests"), service_policy())
     return requests, parse_lookup_rows(requests)
 
 

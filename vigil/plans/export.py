@@ -50,8 +50,12 @@ def export_to_file(
     params: ExportParams = ExportParams(),
     canaries: list[CanaryRow] | None = None,
     as_of: date | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Write the export's rows as one result file at ``path`` and read them back."""
+    """Write the export's rows at ``path`` and read them back.
+
+    They form one result file, or a set of files written in parallel.
+    """
     with shared_cohort(linkage, params) as (cut, cohort):
-        write_result_parquet(export_alerts(cut, params, canaries, as_of, cohort), path)
+        write_result_parquet(export_alerts(cut, params, canaries, as_of, cohort), path, single_file)
     return read_result_parquet(spark, path)
