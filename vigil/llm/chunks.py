@@ -23,7 +23,7 @@ _STABLE = "՗"
 UNSTABLE = re.compile(f"[^\x00-{_STABLE}]")
 #: Before these spaces a cut is right whatever follows.
 _SAFE = re.compile(r"(?<=\S)(?= )")
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -113,7 +113,7 @@ class ChunkEncoder:
         return out
 
 
-def text_runs(texts: list[str | None], limit: int = 4_000_000) -> Iterable[list[str]]:
+def text_runs(texts: list[str | None], limit: int = 1_000_000) -> Iterable[list[str]]:
     """Consecutive texts of about ``limit`` characters together; null counts as empty."""
     run, size = [], 0
     for text in texts:

@@ -23,7 +23,7 @@ from vigil.llm.chunks import ChunkEncoder, byte_letters, text_runs
 #: Up to this depth all ids of a path are kept; deeper ones are traced back.
 _LONG = 200
 #: Endings of paths, and pairs of tokens, that are kept in memory from call to call, about.
-_MEMORY = 500_000
+_MEMORY = 200_000
 
 
 class Vocabulary:
