@@ -23,6 +23,7 @@ def test_a_table_of_any_layout(spark, data_root, tmp_path, parts):
 
 
 @pytest.mark.parametrize("job, batch_job, progress", [
+    (jobs.stream_request_audit_job, jobs.audit_request_auth_job, "stream-audit/_checkpoint"),
     (jobs.stream_lookup_job, jobs.lookup_batch_job, "stream-lookup/_checkpoint_answers"),
     (jobs.stream_daily_metrics_job, jobs.lookup_daily_metrics_job, "stream-metrics/_checkpoint_answers"),
 ])
