@@ -13,7 +13,7 @@ from vigil.schemas import RESULT_COLUMNS as COLUMNS
 from vigil.sources.registry import empty_registry, read_loads
 from vigil.sources.result_files import scan_result_files
 from vigil.sources.tables import read_linkage
-from vigil.streaming.load import stream_ledger, stream_load
+from vigil.streaming.load import start_stream_load, stream_ledger, stream_load
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -90,6 +90,20 @@ def test_a_replayed_file_keeps_its_events(spark, tmp_path, ledger_written):
     assert events(spark, str(root)) == before
 
 
+@pytest.mark.parametrize("mode", ["stop"])
+def test_a_small_file_takes_few_jobs(spark, tmp_path, mode):
+    """A folder of many small files is loaded one by one, so what each costs apart from its rows has to stay low."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k in range(3):
+        write_file(landing, f"{k}.parquet", [row(k, str(k)), row(9, "999")], 1_700_000_000 + k)
+    query = start_stream_load(spark, str(landing), empty_registry(spark), str(tmp_path / "out"), T0, mode=mode)
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+    assert [person for person, _ in events(spark, str(tmp_path / "out"))] == [0, 1, 2, 9, 9, 9]
+    assert len(jobs) <= 3 * 25
+
+
 def test_an_export_streams_in(spark, data_root, tmp_path):
     """The stream reads the files this library writes, whose dates and record numbers are not text."""
     landing, tables = str(tmp_path / "landing"), str(data_root / "sf0.001")
