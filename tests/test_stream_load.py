@@ -90,7 +90,7 @@ def test_a_replayed_file_keeps_its_events(spark, tmp_path, ledger_written):
     assert events(spark, str(root)) == before
 
 
-@pytest.mark.parametrize("mode", ["stop"])
+@pytest.mark.parametrize("mode", ["stop", "quarantine"])
 def test_a_small_file_takes_few_jobs(spark, tmp_path, mode):
     """A folder of many small files is loaded one by one, so what each costs apart from its rows has to stay low."""
     landing = tmp_path / "landing"
