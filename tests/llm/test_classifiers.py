@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import jobs
 from vigil.llm.labelled import fit_logistic
-from vigil.llm.quality import fit_quality, learn_quality, score_quality, scramble
+from vigil.llm.quality import features, fit_quality, learn_quality, score_quality, scramble
 from vigil.llm.toxicity import ToxicityModel, TermAutomaton, drop_toxic, fit_toxicity, score_toxicity
 
 
@@ -51,6 +51,28 @@ def test_preferences_are_fitted_as_by_plain_descent():
     assert np.allclose(fit_logistic(x, y), weights, atol=1e-3)
 
 
+def test_the_fit_equals_one_over_all_pairs():
+    chance = np.random.default_rng(1)
+    rows = np.concatenate([chance.normal(size=(300, 3)) + [1, 0, 0.5], chance.normal(size=(200, 3))])
+    model = fit_quality(rows, np.array([1] * 300 + [0] * 200))
+    scaled = (rows - rows.mean(axis=0)) / rows.std(axis=0)
+    pairs = (scaled[:300, None] - scaled[None, 300:]).reshape(-1, 3)
+    weights = fit_logistic(np.concatenate([pairs, -pairs]), np.repeat([1, 0], len(pairs)))
+    assert np.allclose(model.weights, weights, atol=2e-3)
+    assert np.isclose(model.threshold, np.quantile(scaled @ weights, 0.4), atol=5e-3)
+
+
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    # Made-up texts, more than ten thousand.
+    documents = spark.range(12_000).selectExpr("id as doc_id", "concat('some words ', repeat('on ', int(id % 97)), id * id) as text")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 97 > 30) as quality")
+    model = learn_quality(documents, labels)
+    rows = np.array([features(r.text.encode(), model.language) for r in documents.select("text").collect()])
+    assert np.allclose(model.centre, rows.mean(axis=0), rtol=1e-9)
+    bad = labels.where("quality = 0").count()
+    assert abs((model.scores(rows) < 0.5).sum() - bad) <= 97
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     tables = str(data_root / "sf0.1")
     scored = jobs.toxicity_job(spark, tables)

@@ -15,6 +15,14 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``(text, label)`` of all labelled documents.  Rows without a text, an id or this label are left out."""
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    # Labels needn't fit in memory as a whole, and texts move once, without being sorted.
+    known = known.groupBy("doc_id").agg(F.max(label).alias("label")).hint("shuffle_hash")
+    return documents.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("text", "label")
+
+
 def training_rows(documents: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_ROWS) -> DataFrame:
     """``(text, label)`` of about ``most`` labelled documents, chosen by a hash of their ids.
 

@@ -3,8 +3,8 @@
 A Bradley-Terry model gives every document a worth, linear in its features, and
 fits the chance that the better of a pair wins: the logistic loss on the
 difference of the two documents' features.  The threshold between good and bad
-is a quantile of the worths.  Each good document is also preferred to a copy of
-itself with random letters, so that a text has to read like language.
+is a quantile of the worths.  Good documents are also preferred to copies of
+good ones with random letters, so that a text has to read like language.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.labelled import fit_logistic, sigmoid, training_rows
+from vigil.llm.labelled import labelled_texts, sigmoid
+from vigil.llm.preferences import AddUp, add_up_rows, fit_preferences, worth_at
 from vigil.session import work_dir
 
-PAIRS = 60_000
 #: Words of good documents that count as common.
 COMMON_WORDS = 2_000
 #: Bytes of a text whose letter triples are looked up at once.
@@ -30,6 +30,8 @@ GOOD, BAD, SCRAMBLED = 1, 0, -1
 
 #: Bytes counted together, each as a share of the text.
 _GROUPS = [b"!", b"|", b"*#%&$@^~", b".,;:?", b"0123456789", b"<>{}[]()=/\\_", b"\n", bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B)), bytes(range(0x80, 0x100))]
+#: Features of a text.
+WIDTH = 3 * len(_GROUPS) + 11
 _GROUP = np.zeros((256, len(_GROUPS)))
 for _n, _group in enumerate(_GROUPS):
     _GROUP[list(_group), _n] = 1
@@ -76,7 +78,7 @@ def features(text: bytes, language: Language) -> list[float]:
     """What a text's characters, letter sequences, words and lines say about it."""
     words = text.split()
     if not words:
-        return [1.0] + [0.0] * (3 * len(_GROUPS) + 9) + [_UNKNOWN]
+        return [1.0] + [0.0] * (WIDTH - 2) + [_UNKNOWN]
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _GROUP / len(text)
     lines = text.split(b"\n")
     n = len(words)
@@ -111,31 +113,39 @@ class QualityModel:
         return sigmoid((rows - self.centre) / self.spread @ self.weights - self.threshold)
 
 
-def fit_quality(rows: np.ndarray, kinds: np.ndarray, language: Language | None = None, pairs: int = PAIRS) -> QualityModel:
-    """Fit on feature rows and their kinds: ``GOOD``, ``BAD``, or ``SCRAMBLED`` for copies of good ones.
+def fit_quality(rows: np.ndarray, kinds: np.ndarray, language: Language | None = None) -> QualityModel:
+    """Fit on feature rows and their kinds: ``GOOD``, ``BAD``, or ``SCRAMBLED`` for copies of good ones."""
+    return fit_sums(lambda part: part(rows, kinds), rows.shape[1], language or Language())
 
-    A fifth of the pairs prefer a good document to a scrambled one, if there are
-    any.  Without examples that are good and bad all scores are one half.
+
+def fit_sums(add_up: AddUp, width: int, language: Language) -> QualityModel:
+    """Fit on rows of ``width`` features of which only sums are known.
+
+    A fifth of the weight lies on pairs of a good document and a scrambled one,
+    if there are any.  Without examples that are good and bad all scores are one half.
     """
-    language = language or Language()
-    width = rows.shape[1] if rows.ndim == 2 and len(rows) else len(features(b"", language))
-    good, bad, scrambled = (np.flatnonzero(kinds == kind) for kind in (GOOD, BAD, SCRAMBLED))
-    if not len(good) or not len(bad):
+
+    def moments(rows: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        labelled = rows[kinds != SCRAMBLED]
+        return np.concatenate([[(kinds == kind).sum() for kind in (GOOD, BAD, SCRAMBLED)], labelled.sum(axis=0)])
+
+    sums = add_up(moments)
+    (good, bad, scrambled), total = sums[:3], sums[3:]
+    if not good or not bad:
         return QualityModel(np.zeros(width), np.zeros(width), np.ones(width), 0.0, language)
-    labelled = rows[kinds != SCRAMBLED]
-    centre, spread = labelled.mean(axis=0), labelled.std(axis=0) + 1e-6
-    scaled = (rows - centre) / spread
-    chance = np.random.default_rng(0)
-    better = chance.choice(good, pairs)
-    worse = chance.choice(bad, pairs)
-    if len(scrambled):
-        worse[: pairs // 5] = chance.choice(scrambled, pairs // 5)
-    # Half of the pairs are turned round, so that both outcomes occur.
-    won = np.arange(pairs) % 2
-    difference = (scaled[better] - scaled[worse]) * np.where(won, 1, -1)[:, None]
-    weights = fit_logistic(difference, won)
-    worth = scaled[kinds != SCRAMBLED] @ weights
-    return QualityModel(weights, centre, spread, float(np.quantile(worth, len(bad) / len(worth))), language)
+    centre = total / (good + bad)
+    squares = add_up(lambda rows, kinds: ((rows[kinds != SCRAMBLED] - centre) ** 2).sum(axis=0))
+    spread = np.sqrt(squares / (good + bad)) + 1e-6
+
+    def scale(rows: np.ndarray) -> np.ndarray:
+        return (rows - centre) / spread
+
+    worse = {BAD: 0.8 / bad, SCRAMBLED: 0.2 / scrambled} if scrambled else {BAD: 1 / bad}
+    weights = fit_preferences(add_up, scale, {GOOD: 1 / good}, worse, width)
+    # As many labelled documents lie below the threshold as are bad.
+    below, above = (worth_at(add_up, lambda rows: scale(rows) @ weights, (GOOD, BAD), int(bad) - k) for k in (1, 0))
+    threshold = below + (above - below) * good / (good + bad)
+    return QualityModel(weights, centre, spread, float(threshold), language)
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,14 +186,16 @@ def _features(language: Language):
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on at most about ``TRAINING_ROWS`` documents that ``labels.quality`` marks."""
+    """Fit on all documents that ``labels.quality`` marks."""
     spark = documents.sparkSession
     path = work_dir(spark, "quality")
-    training_rows(documents, labels, "quality").select("text", F.col("label").cast("int")).write.parquet(path)
-    chosen = spark.read.schema("text string, label int").parquet(path)
-    language = learn_language(chosen.where("label = 1"))
-    rows = chosen.mapInArrow(_features(language), "features array<double>, kind int").toArrow()
-    return fit_quality(np.array(rows["features"].to_pylist()), np.array(rows["kind"].to_pylist(), dtype=int), language)
+    labelled_texts(documents, labels, "quality").select("text", F.col("label").cast("int")).write.parquet(f"{path}/texts")
+    texts = spark.read.schema("text string, label int").parquet(f"{path}/texts")
+    language = learn_language(texts.where("label = 1"))
+    schema = "features array<double>, kind int"
+    texts.mapInArrow(_features(language), schema).write.parquet(f"{path}/features")
+    rows = spark.read.schema(schema).parquet(f"{path}/features")
+    return fit_sums(add_up_rows(rows, WIDTH), WIDTH, language)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
