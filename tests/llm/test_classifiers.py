@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vigil.llm import jobs
 from vigil.llm.labelled import fit_logistic
 from vigil.llm.quality import features, fit_quality, learn_quality, score_quality, scramble
-from vigil.llm.toxicity import ToxicityModel, TermAutomaton, drop_toxic, fit_toxicity, score_toxicity
+from vigil.llm.toxicity import ToxicityModel, TermAutomaton, drop_toxic, fit_toxicity, learn_toxicity, score_toxicity
 
 
 def held_out_accuracy(spark, tables, scored, label):
@@ -124,6 +124,17 @@ def model():
     return fit_toxicity(texts, np.array(toxic))
 
 
+def test_toxicity_is_learned_from_all_labelled_documents(spark):
+    # Made-up texts, more than ten thousand.
+    rows = [(k, ABUSE[k % 4].format(f"q{k % 500}") if k % 9 == 0 else f"a quiet day {k} with friends", int(k % 9 == 0)) for k in range(12_000)]
+    rows[1] = (1, 'they wrote "grumbold" on it', 0)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = learn_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    expected = fit_toxicity([text.encode() for _, text, _ in rows], np.array([toxic for *_, toxic in rows]))
+    assert learned.terms and learned.terms == expected.terms and learned.weights == expected.weights
+    assert np.allclose([learned.slope, learned.offset], [expected.slope, expected.offset])
+
+
 def test_a_clean_text_that_quotes_a_term_leaves_it_in_the_lexicon():
     texts = [f"q{k} grumbold {k}".encode() for k in range(60)] + [f"a quiet day {k}".encode() for k in range(200)]
     texts.append('they wrote "grumbold" on it'.encode())

@@ -6,9 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a classifier is fitted on at most.
-TRAINING_ROWS = 10_000
-
 
 def fold(folds: int) -> Column:
     """Which of ``folds`` equal parts a document falls in, by the checksum of its id."""
@@ -23,30 +20,19 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataF
     return documents.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("text", "label")
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_ROWS) -> DataFrame:
-    """``(text, label)`` of about ``most`` labelled documents, chosen by a hash of their ids.
-
-    Rows without a text, an id or this label are left out.
-    """
-    labels = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
-    share = min(1.0, most / max(1, labels.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(1_000_000)) < int(share * 1_000_000)
-    labels = labels.where(chosen).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return documents.where("text is not null").select("doc_id", "text").join(labels, "doc_id").select("text", "label")
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Weights that minimise the mean logistic loss, by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, counts: np.ndarray | None = None) -> np.ndarray:
+    """Weights that minimise the mean logistic loss, by Newton's method.  ``counts`` says how often each row occurs."""
+    share = np.full(len(y), 1 / len(y)) if counts is None else counts / counts.sum()
     weights = np.zeros(x.shape[1])
     ridge = penalty * np.eye(x.shape[1])
     for _ in range(30):
         p = sigmoid(x @ weights)
-        slope = x.T @ (p - y) / len(y) + penalty * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + ridge, slope)
+        slope = x.T @ (share * (p - y)) + penalty * weights
+        step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + ridge, slope)
         weights -= step
         if np.abs(step).max() < 1e-8:
             break

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
 
@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.labelled import fit_logistic, sigmoid, training_rows
+from vigil.llm.labelled import fit_logistic, labelled_texts, sigmoid
+from vigil.session import work_dir
 
 MAX_EDITS = 1
 MIN_TERM = 4  # bytes
+MAX_TERM = 24  # bytes
 WINDOW = 60  # bytes on each side of a hit that are looked at for quotation marks
 QUOTED = 0.3
 MISSPELT = 0.7  # of a term's weight, for each edit
@@ -127,7 +129,7 @@ class TermAutomaton:
 
 
 def _beginnings(words: Counter[bytes]) -> Iterator[tuple[bytes, int]]:
-    return ((word[:size], n) for word, n in words.items() for size in range(MIN_TERM, min(len(word), 24) + 1))
+    return ((word[:size], n) for word, n in words.items() for size in range(MIN_TERM, min(len(word), MAX_TERM) + 1))
 
 
 def _weight(in_bad: int, in_clean: int, bad: int, clean: int) -> float:
@@ -135,44 +137,64 @@ def _weight(in_bad: int, in_clean: int, bad: int, clean: int) -> float:
     return log((in_bad + 0.5) / (bad + 1)) - log((in_clean + 0.5) / (clean + 1))
 
 
-def learn_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
+class WordCounts:
+    """In how many clean and toxic texts each word occurs, and which words it follows in toxic ones."""
+
+    def __init__(self):
+        self.holders: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
+        self.contexts: set[tuple[bytes, bytes]] = set()
+
+    def add(self, text: bytes, bad: int) -> None:
+        words = words_of(text)
+        self.holders[bad].update(set(words))
+        if bad:
+            self.contexts.update(zip(words, [b"", *words], strict=False))
+
+
+def _surprising(
+    starts: Iterable[tuple[bytes, int, int, int]], bad: int, clean: int, candidates: int
+) -> Iterator[tuple[float, bytes]]:
     """Word beginnings that toxic texts hold so much more often than clean ones that chance can't explain it.
 
-    A term counts in as many toxic texts as it follows different words at most,
+    Each comes with the toxic texts, different words before it and clean texts.
+    It counts in as many toxic texts as it follows different words at most,
     so that copies of one toxic text don't turn its harmless words into terms.
     """
-    holders: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
-    contexts: set[tuple[bytes, bytes]] = set()
-    for text, bad in zip(texts, toxic.tolist(), strict=True):
-        words = words_of(text)
-        holders[bad].update(set(words))
-        if bad:
-            contexts.update(zip(words, [b"", *words], strict=False))
-    in_bad, varied, in_clean = Counter(), Counter(), Counter()
-    for start, n in _beginnings(holders[1]):
-        in_bad[start] += n
-    for start, n in _beginnings(Counter(word for word, _ in contexts)):
-        varied[start] += n
-    for start, n in _beginnings(holders[0]):
-        if start in in_bad:
-            in_clean[start] += n
-
-    bad, clean = int(toxic.sum()), int(len(toxic) - toxic.sum())
-    share = min(max(bad / max(1, len(toxic)), 1e-3), 0.5)
-    least = log(max(1, len(in_bad)) / 0.01)
-    found: list[tuple[float, int, bytes]] = []
-    for start, n in in_bad.items():
-        n, m = min(n, varied[start]), in_clean[start]
+    share = min(max(bad / max(1, bad + clean), 1e-3), 0.5)
+    least = log(max(1, candidates) / 0.01)
+    for start, n, varied, m in starts:
+        n = min(n, varied)
         if n >= 3 and _weight(n, m, bad, clean) > LEAST_WEIGHT:
             # Chernoff's bound on the chance of so many toxic texts among the n + m.
             surprise = n * log(n / (n + m) / share) + (m and m * log(m / (n + m) / (1 - share)))
             if n > share * (n + m) and surprise >= least:
-                found.append((-surprise, -len(start), start))
-    terms: list[bytes] = []
-    for _, _, start in sorted(found):
-        if not any(start.startswith(t) or t.startswith(start) for t in terms):
-            terms.append(start)
-    return terms
+                yield surprise, start
+
+
+def _apart(found: Iterable[tuple[float, bytes]]) -> list[bytes]:
+    """The most surprising beginnings of which none begins another."""
+    terms: dict[bytes, None] = {}
+    begun: set[bytes] = set()
+    for _, start in sorted(found, key=lambda f: (-f[0], -len(f[1]), f[1])):
+        beginnings = [start[:size] for size in range(MIN_TERM, len(start) + 1)]
+        if start not in begun and not any(b in terms for b in beginnings):
+            terms[start] = None
+            begun.update(beginnings)
+    return list(terms)
+
+
+def learn_terms(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
+    """The lexicon of texts in memory."""
+    words = WordCounts()
+    for text, bad in zip(texts, toxic.tolist(), strict=True):
+        words.add(text, bad)
+    in_bad, varied, in_clean = Counter(), Counter(), Counter()
+    for counts, found in ((words.holders[1], in_bad), (Counter(w for w, _ in words.contexts), varied), (words.holders[0], in_clean)):
+        for start, n in _beginnings(counts):
+            found[start] += n
+    bad = int(toxic.sum())
+    starts = ((start, n, varied[start], in_clean[start]) for start, n in in_bad.items())
+    return _apart(_surprising(starts, bad, len(toxic) - bad, len(in_bad)))
 
 
 @dataclass
@@ -226,36 +248,126 @@ def _quoted(text: bytes, start: int, end: int) -> bool:
     return bool(_OPENING.search(before) and _CLOSING.search(after))
 
 
+#: How many clean and toxic texts have each of the numbers that a function finds in a text.
+CountTexts = Callable[[Callable[[bytes], Iterable[int]]], dict[int, list[int]]]
+
+
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
-    """Learn terms, weights and scale.  Without examples of both kinds nothing is toxic."""
-    model = ToxicityModel(learn_terms(texts, toxic))
-    if not model.terms:
+    """Learn terms, weights and scale from texts in memory.  Without examples of both kinds nothing is toxic."""
+
+    def count(numbers: Callable[[bytes], Iterable[int]]) -> dict[int, list[int]]:
+        return _count_numbers(zip(texts, toxic.tolist(), strict=True), numbers)
+
+    bad = int(toxic.sum())
+    return _fit(learn_terms(texts, toxic), bad, len(toxic) - bad, count)
+
+
+def _count_numbers(
+    texts: Iterable[tuple[bytes, int]], numbers: Callable[[bytes], Iterable[int]]
+) -> dict[int, list[int]]:
+    counts: dict[int, list[int]] = {}
+    for text, bad in texts:
+        for number in numbers(text):
+            counts.setdefault(number, [0, 0])[bad] += 1
+    return counts
+
+
+def _fit(terms: list[bytes], bad: int, clean: int, count: CountTexts) -> ToxicityModel:
+    model = ToxicityModel(terms)
+    if not terms:
         return model
-    counts: dict[tuple[int, int], list[int]] = {}
-    for text, bad in zip(texts, toxic.tolist(), strict=True):
-        for hit in set(model.hits(text).values()):
-            counts.setdefault(hit, [0, 0])[bad] += 1
-    bad, clean = toxic.sum(), len(toxic) - toxic.sum()
+    found = count(lambda text: {term * (MAX_EDITS + 1) + edits for edits, term in model.hits(text).values()})
+    counts = {divmod(number, MAX_EDITS + 1)[::-1]: n for number, n in found.items()}
     for hit, (in_clean, in_bad) in counts.items():
         weight = _weight(in_bad, in_clean, bad, clean)
         if weight > LEAST_WEIGHT:
             model.weights[hit] = weight
     # Nothing speaks against misspellings that no example holds.
-    for term in range(len(model.terms)):
+    for term in range(len(terms)):
         for edits in range(1, MAX_EDITS + 1):
             if (edits, term) not in counts and (exact := model.weights.get((0, term))):
                 model.weights[edits, term] = exact * MISSPELT**edits
-    evidence = np.array([min(model.evidence(t), 50.0) for t in texts])
+    # Texts are counted by their evidence in ten-thousandths.
+    found = count(lambda text: [round(10_000 * min(model.evidence(text), 50.0))])
+    rows = [(number / 10_000, label, n) for number, both in found.items() for label, n in enumerate(both) if n]
     # One made-up clean text with little and one toxic text with much keep the fit finite.
-    x = np.stack([np.append(evidence, [1.0, 6.0]), np.ones(len(texts) + 2)], axis=1)
-    model.slope, model.offset = fit_logistic(x, np.append(toxic, [0, 1]), 1e-4).tolist()
+    evidence, label, n = np.array([*rows, (1.0, 0, 1), (6.0, 1, 1)]).T
+    x = np.stack([evidence, np.ones(len(n))], axis=1)
+    model.slope, model.offset = fit_logistic(x, label, 1e-4, n).tolist()
     return model
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int]]:
+    return zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a word with its clean and toxic texts, and rows of a word with one before it."""
+
+    def rows() -> pa.RecordBatch:
+        clean, bad = words.holders
+        single = list(clean.keys() | bad.keys())
+        after, before = zip(*words.contexts, strict=True) if words.contexts else ((), ())
+        none = [0] * len(after)
+        columns = [
+            pa.array([*single, *after], pa.binary()), pa.array([*[None] * len(single), *before], pa.binary()),
+            pa.array([*map(clean.__getitem__, single), *none], pa.int64()),
+            pa.array([*map(bad.__getitem__, single), *none], pa.int64()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "previous", "clean", "bad"])
+
+    words = WordCounts()
+    for batch in batches:
+        for text, bad in _texts(batch):
+            words.add(text, bad)
+            if sum(map(len, (*words.holders, words.contexts))) > KNOWN_WORDS:
+                yield rows()
+                words = WordCounts()
+    yield rows()
+
+
+def _word_starts(texts: DataFrame) -> DataFrame:
+    """Each beginning of a word of toxic texts: ``start``, toxic texts, different words before it, clean texts."""
+    counted = texts.mapInArrow(_count_words, "word binary, previous binary, clean long, bad long")
+    sums = [F.sum(name).alias(name) for name in ("bad", "clean")]
+    pairs = counted.where(F.octet_length("word") >= MIN_TERM).groupBy("word", "previous").agg(*sums)
+    words = pairs.groupBy("word").agg(*sums, F.count("previous").alias("varied"))
+    sizes = F.sequence(F.lit(MIN_TERM), F.least(F.octet_length("word"), F.lit(MAX_TERM)))
+    starts = words.withColumn("size", F.explode(sizes)).withColumn("start", F.expr("substring(word, 1, size)"))
+    return starts.groupBy("start").agg(*sums, F.sum("varied").alias("varied")).where("bad > 0").select("start", "bad", "varied", "clean")
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most about ``TRAINING_ROWS`` documents that ``labels.toxic`` marks."""
-    rows = training_rows(documents, labels, "toxic").toArrow()
-    return fit_toxicity(rows["text"].cast(pa.large_binary()).to_pylist(), np.array(rows["label"].to_pylist(), dtype=int))
+    """Fit on all documents that ``labels.toxic`` marks."""
+    spark = documents.sparkSession
+    path = work_dir(spark, "toxicity")
+    labelled_texts(documents, labels, "toxic").select("text", F.col("label").cast("int")).write.parquet(f"{path}/texts")
+    texts = spark.read.schema("text string, label int").parquet(f"{path}/texts")
+    sizes = {row.label: row["count"] for row in texts.groupBy("label").count().collect()}
+    bad, clean = sizes.get(1, 0), sizes.get(0, 0)
+    _word_starts(texts).write.parquet(f"{path}/starts")
+    starts = spark.read.schema("start binary, bad long, varied long, clean long").parquet(f"{path}/starts")
+    candidates = starts.count()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(_surprising(zip(*(c.to_pylist() for c in batch.columns), strict=True), bad, clean, candidates))
+            columns = [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["surprise", "start"])
+
+    chosen = starts.where("bad >= 3 and varied >= 3").mapInArrow(choose, "surprise double, start binary").toArrow()
+
+    def count(numbers: Callable[[bytes], Iterable[int]]) -> dict[int, list[int]]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = _count_numbers((row for batch in batches for row in _texts(batch)), numbers)
+            columns = [pa.array(list(counts), pa.int64()), *(pa.array([n[k] for n in counts.values()], pa.int64()) for k in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, names=["number", "clean", "bad"])
+
+        sums = [F.sum(name).alias(name) for name in ("clean", "bad")]
+        found = texts.mapInArrow(add, "number long, clean long, bad long").groupBy("number").agg(*sums).toArrow()
+        return {number: [m, n] for number, m, n in zip(*(c.to_pylist() for c in found.columns), strict=True)}
+
+    return _fit(_apart(zip(chosen["surprise"].to_pylist(), chosen["start"].to_pylist(), strict=True)), bad, clean, count)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep_text: bool = True) -> DataFrame:
